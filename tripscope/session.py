@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tripscope") -> SparkSession:
+def build_session(
+    master: str = "local[*]", partitions: int = 8, app: str = "tripscope", driver_memory: str = "8g"
+) -> SparkSession:
     """A session with adaptive execution on and the web UI off.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
@@ -19,6 +21,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "tri
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
