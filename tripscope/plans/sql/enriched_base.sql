@@ -1,14 +1,15 @@
--- The 39 enrichment columns computed with plain per-trip windows (reference for tests).
-WITH r AS ({clean_readings}),
+-- The 39 enrichment columns with plain per-trip windows over {source}; {back}/{ahead} set the
+-- gravity window and {wrap} the heading fold.
+WITH r AS ({source}),
 o AS (
   SELECT r.*,
          row_number() OVER w AS pos,
          avg(gyro_x) OVER t AS gyro_x_stable,
          avg(gyro_y) OVER t AS gyro_y_stable,
          avg(gyro_z) OVER t AS gyro_z_stable,
-         avg(acceleration_x) OVER (w ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS acceleration_x_gravity,
-         avg(acceleration_y) OVER (w ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS acceleration_y_gravity,
-         avg(acceleration_z) OVER (w ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS acceleration_z_gravity,
+         avg(acceleration_x) OVER (w ROWS BETWEEN {back} PRECEDING AND {ahead} FOLLOWING) AS acceleration_x_gravity,
+         avg(acceleration_y) OVER (w ROWS BETWEEN {back} PRECEDING AND {ahead} FOLLOWING) AS acceleration_y_gravity,
+         avg(acceleration_z) OVER (w ROWS BETWEEN {back} PRECEDING AND {ahead} FOLLOWING) AS acceleration_z_gravity,
          second - lag(second) OVER w AS sd,
          Bearing - lag(Bearing) OVER w AS bd0,
          Speed - lag(Speed) OVER w AS vd,
@@ -28,7 +29,7 @@ d AS (
          acceleration_x - acceleration_x_gravity AS acceleration_x_gravity_diff,
          acceleration_y - acceleration_y_gravity AS acceleration_y_gravity_diff,
          acceleration_z - acceleration_z_gravity AS acceleration_z_gravity_diff,
-         CASE WHEN bd0 < -180 THEN bd0 + 180 WHEN bd0 > 180 THEN bd0 - 180 ELSE bd0 END AS bd
+         {wrap} AS bd
   FROM o
 ),
 m AS (
