@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripscope.plans.common import output_path
-from tripscope.sources.readers import clean_readings, read_delivery, table_path
+from tripscope.sources.readers import read_delivery, table_path
 from tripscope.streaming.upserts import TripFeatureTable
 
 
@@ -16,8 +16,8 @@ def upsert_trip_features(spark: SparkSession, data_dir: str, root: str | None =
     the ledger and changes nothing. Returns the current table.
     """
     table = TripFeatureTable(spark, root or output_path(spark, "trip-features"))
-    table.merge(clean_readings(read_delivery(spark, table_path(data_dir, "readings"))))
-    late = clean_readings(read_delivery(spark, table_path(data_dir, "late_readings")))
+    table.merge(read_delivery(spark, table_path(data_dir, "readings")))
+    late = read_delivery(spark, table_path(data_dir, "late_readings"))
     table.merge(late)
     table.merge(late)
     return table.current()

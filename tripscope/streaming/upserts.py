@@ -20,6 +20,7 @@ from tripscope.operators.labels import keep_trips
 from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY
+from tripscope.sources.readers import clean_readings
 from tripscope.streaming.tables import VERSION, VersionedTable
 
 
@@ -38,7 +39,11 @@ class TripFeatureTable:
         return 0 if top is None else int(top) + 1
 
     def merge(self, delivery: DataFrame) -> bool:
-        """Apply a delivery (readings with ``source_file``); False if nothing was new."""
+        """Apply a delivery (readings with ``source_file``); False if nothing was new.
+
+        NaN sensor values become NULL on the way in, as everywhere else.
+        """
+        delivery = clean_readings(delivery)
         applied = self.ledger.versions()
         new = delivery if applied is None else delivery.join(applied.select("source_file").distinct(), "source_file", "left_anti")
         if new.limit(1).count() == 0:
