@@ -39,16 +39,16 @@ from tripscope.schema import (
 AXES = ("x", "y", "z")
 
 
-def wrap_bearing(d, mode: str = "reference"):
+def wrap_bearing(d, mode: str = "fold180"):
     """Heading change folded into a turn.
 
-    ``reference`` adds 180 below -180 and subtracts 180 above 180 (exactly
+    ``fold180`` adds 180 below -180 and subtracts 180 above 180 (exactly
     +-180 stays), which is the project's historical rule. ``shortest`` gives
     the shortest signed turn in [-180, 180).
     """
     if mode == "shortest":
         return F.pmod(d + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
-    if mode != "reference":
+    if mode != "fold180":
         raise ValueError(f"unknown bearing wrap {mode!r}")
     return F.when(d < -180, d + 180.0).when(d > 180, d - 180.0).otherwise(d)
 
@@ -72,7 +72,7 @@ def _gyro_stats(df: DataFrame, key: str) -> DataFrame:
 def enrich(
     df: DataFrame,
     smoothing: int = 5,
-    wrap: str = "reference",
+    wrap: str = "fold180",
     spreads: bool = True,
     key: str = KEY,
     time: str = TIME,
@@ -195,7 +195,7 @@ def accelerometer_features(df: DataFrame, smoothing: int = 3, key: str = KEY) ->
     return e.select(*READING_COLUMNS, *ACCEL_COLUMNS)
 
 
-def step_features(df: DataFrame, wrap: str = "reference", key: str = KEY) -> DataFrame:
+def step_features(df: DataFrame, wrap: str = "fold180", key: str = KEY) -> DataFrame:
     """Raw readings plus time, heading and speed steps, their rates and the accuracy sum."""
     e = enrich(df, wrap=wrap, spreads=False, key=key)
     return e.select(*READING_COLUMNS, "orientation_phi", *STEP_COLUMNS)
