@@ -16,7 +16,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.models.features import assemble, class1_probability
+from tripscope.models.features import assemble, class1_probability, training_frame
 from tripscope.models.store import write_meta
 from tripscope.operators.sensors import enrich
 from tripscope.operators.sequences import top_scores
@@ -45,7 +45,7 @@ class ReadingScorer:
         spark = labelled_enriched.sparkSession
         ensure_checkpoint_dir(spark)
         data = assemble(labelled_enriched, READING21).select("features", F.col("label").cast("double").alias("label"))
-        data = data.checkpoint()
+        data = training_frame(data)
         gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=bins,
                             minInstancesPerNode=min_leaf, seed=seed, checkpointInterval=10)
         return cls(gbt.fit(data))
@@ -73,7 +73,7 @@ def fit_top_k_logistic(top: DataFrame, c: float = 0.1, features=VAL_COLUMNS) ->
     The summed log-loss plus ||w||^2 / (2c) has the same optimum as MLlib's
     mean log-loss plus (regParam / 2) ||w||^2 with regParam = 1 / (c * n).
     """
-    data = assemble(top, features).select("features", F.col("label").cast("double").alias("label"))
+    data = training_frame(assemble(top, features).select("features", F.col("label").cast("double").alias("label")))
     counts = data.groupBy("label").count().collect()
     if len(counts) < 2:
         raise ValueError("logistic regression needs both classes")

@@ -36,6 +36,28 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(clean)
 
 
+def training_frame(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Store a model's training rows once and size their partitions by row count.
+
+    Iterative fitters read the input many times; stored rows cut lineage,
+    and partitions of about ``rows_per_partition`` rows (at least one per
+    core) keep per-task overhead low without limiting parallelism at scale.
+    """
+    from tripscope.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = df.checkpoint()
+    n = stored.count()
+    want = max(spark.sparkContext.defaultParallelism, -(-n // rows_per_partition))
+    have = stored.rdd.getNumPartitions()
+    if want < have:
+        return stored.coalesce(want)
+    if want > have:
+        return stored.repartition(want)
+    return stored
+
+
 def class1_probability(df: DataFrame, column: str = "probability") -> F.Column:
     from pyspark.ml.functions import vector_to_array
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.models.features import assemble, class1_probability, trip_feature_table
+from tripscope.models.features import assemble, class1_probability, training_frame, trip_feature_table
 from tripscope.models.store import write_meta
 from tripscope.schema import KEY, TRIP18
 
@@ -28,7 +28,7 @@ def fit_forest(
     Square-root feature sampling per split; depth 30 is MLlib's cap and
     stands for unlimited depth.
     """
-    data = assemble(table, features).select("features", F.col("label").cast("double").alias("label"))
+    data = training_frame(assemble(table, features).select("features", F.col("label").cast("double").alias("label")))
     clf = RandomForestClassifier(
         numTrees=trees, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", maxDepth=max_depth,
         maxBins=max_bins, seed=seed, featuresCol="features", labelCol="label",
@@ -60,6 +60,9 @@ class ForestModel:
     def score_features(self, features: DataFrame) -> DataFrame:
         return forest_scores(self.forest, features, self.features)
 
+    def score_enriched(self, enriched: DataFrame) -> DataFrame:
+        return self.score_features(trip_feature_table(enriched=enriched))
+
     def predict(self, readings: DataFrame) -> DataFrame:
         """Raw readings to ``bookingID, prediction`` for every trip."""
         return self.score_features(trip_feature_table(readings))

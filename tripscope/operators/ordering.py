@@ -136,23 +136,25 @@ def ordered_blocks(
     tiebreak: Sequence[str] = TIEBREAK_COLUMNS,
     block_extra: DataFrame | None = None,
     partitions: int | None = None,
-) -> DataFrame:
-    """Readings with trip positions, ready for per-block windows.
+) -> tuple[DataFrame, DataFrame]:
+    """Readings with trip positions, ready for per-block windows, and the block keys.
 
     Adds ``_pos`` (1-based place in trip order among all the trip's rows),
     ``_trip_rows``, ``_part``, ``_idx`` and ``_halo`` (true for context
     copies, which callers drop after their windows). ``block_extra`` is an
     optional per-trip table joined onto the blocks, so trip statistics reach
     readings through the small block table rather than a join on the trip key.
-    Windows should use :func:`block_window`.
+    Windows should use :func:`block_window`. The second result lists the
+    (trip, partition) pairs, for joining other trip statistics back later.
     """
     ranked = stored_ranking(rank_rows(df, key, time, tiebreak, partitions))
     blocks = block_table(ranked, key)
+    pairs = blocks.select(key, PART)
     if block_extra is not None:
         blocks = blocks.join(block_extra, key, "left")
     rows = ranked.withColumn(HALO, F.lit(False)).unionByName(context_rows(ranked, context))
     joined = rows.join(blocks, [key, PART])
-    return joined.withColumn(POS, F.col(IDX) + F.col("_base")).drop("_base")
+    return joined.withColumn(POS, F.col(IDX) + F.col("_base")).drop("_base"), pairs
 
 
 def block_window(key: str = KEY) -> Window:

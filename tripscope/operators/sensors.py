@@ -95,7 +95,9 @@ def enrich(
     stats = _gyro_stats(df, key)
     extra = list(keep) + [f"gyro_{a}_stable" for a in AXES if f"gyro_{a}_stable" in df.columns]
     base = df.select(*READING_COLUMNS, *[c for c in extra if c not in READING_COLUMNS])
-    rows = ordered_blocks(base, context=max(1, back, ahead), key=key, time=time, tiebreak=tiebreak, block_extra=stats)
+    rows, pairs = ordered_blocks(
+        base, context=max(1, back, ahead), key=key, time=time, tiebreak=tiebreak, block_extra=stats
+    )
 
     w = block_window(key)
     frame = w.rowsBetween(-back, ahead)
@@ -147,6 +149,7 @@ def enrich(
                 F.stddev_samp("acceleration_gravity_diff_magnitude").alias("acceleration_gravity_diff_std"),
             ],
             key,
+            pairs,
         )
     else:
         out = out.withColumns({
@@ -156,16 +159,19 @@ def enrich(
     return out
 
 
-def attach_block_stats(rows: DataFrame, aggs, key: str = KEY) -> DataFrame:
+def attach_block_stats(rows: DataFrame, aggs, key: str = KEY, pairs: DataFrame | None = None) -> DataFrame:
     """Join trip aggregates back onto readings that are partitioned by block.
 
     The trip table is first spread over the (trip, partition) pairs present,
     a table bounded by trips + partitions, and joined on both columns, so the
     readings keep their block partitioning and a hot trip is never gathered.
+    ``pairs`` comes from the stored ranking when known, so the readings'
+    windows are not evaluated again just to list their blocks.
     """
     stats = rows.groupBy(key).agg(*aggs)
-    pairs = rows.select(key, PART).distinct().join(stats, key)
-    return rows.join(pairs, [key, PART])
+    if pairs is None:
+        pairs = rows.select(key, PART).distinct()
+    return rows.join(pairs.join(stats, key), [key, PART])
 
 
 def enriched_columns(df: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

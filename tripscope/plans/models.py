@@ -37,8 +37,8 @@ RESULT_SCHEMA = (
 )
 
 
-def _fit(kind: str, train_readings: DataFrame, resolved: DataFrame, min_leaf: int = 75, seed: int = 0):
-    enriched = enriched_for_models(train_readings)
+def _fit(kind: str, enriched: DataFrame, resolved: DataFrame, min_leaf: int = 75, seed: int = 0):
+    """Fit a trip model of ``kind`` on enriched readings; only labelled trips are used."""
     if kind == "rf":
         table = with_labels(trip_feature_table(enriched=enriched), resolved)
         return ForestModel.fit(table, trees=100, min_leaf=min_leaf, seed=seed)
@@ -51,7 +51,7 @@ def _fit(kind: str, train_readings: DataFrame, resolved: DataFrame, min_leaf: in
 
 
 def _holdout_auc(model, hold_readings: DataFrame, resolved: DataFrame):
-    scored = model.predict(hold_readings)
+    scored = model.score_enriched(enriched_for_models(hold_readings))
     try:
         return trip_auc(scored, L.labelled(resolved).join(scored.select(KEY), KEY, "left_semi")).collect()[0]["auc"]
     except EvaluationError as exc:
@@ -88,7 +88,7 @@ def train_and_validate(
     n_hold = hold_keys.count() if hold_keys is not None else 0
     train_r = L.keep_trips(r, train_keys)
     labelled_train = L.labelled(resolved).join(train_keys, KEY, "left_semi").count()
-    model = _fit(kind, train_r, resolved, min_leaf, seed)
+    model = _fit(kind, enriched_for_models(train_r), resolved, min_leaf, seed)
     model.save(model_path or output_path(spark, f"model-{kind}"))
     auc = _holdout_auc(model, L.keep_trips(r, hold_keys), resolved) if hold_keys is not None and n_hold else None
     return spark.createDataFrame(
@@ -123,7 +123,7 @@ def score_dataset(spark: SparkSession, model_path: str, readings_df: DataFrame,
 
 def _fitted_forest_path(spark: SparkSession, r: DataFrame, lab: DataFrame, min_leaf: int = 75) -> str:
     path = output_path(spark, "model-rf")
-    _fit("rf", r, L.resolve_labels(lab), min_leaf).save(path)
+    _fit("rf", enriched_for_models(L.keep_trips(r, lab)), L.resolve_labels(lab), min_leaf).save(path)
     return path
 
 
@@ -144,43 +144,46 @@ def score_unlabelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of a fitted forest and of the same forest saved and loaded back by tag."""
     r, lab = readings(spark, data_dir), labels(spark, data_dir)
-    model = _fit("rf", r, L.resolve_labels(lab))
+    enriched = enriched_for_models(r)
+    model = _fit("rf", enriched, L.resolve_labels(lab))
     path = output_path(spark, "model-rf")
     model.save(path)
     loaded = load_model(spark, path, expected="rf")
-    feats = trip_feature_table(r)
+    feats = trip_feature_table(enriched=enriched)
     a = model.score_features(feats).withColumnRenamed("prediction", "prediction_saved")
     b = loaded.score_features(feats).withColumnRenamed("prediction", "prediction_loaded")
     return a.join(b, KEY)
 
 
 def _all_labelled_fit(spark: SparkSession, data_dir: str, kind: str):
+    """Enrich every trip once, fit on the labelled ones; features are trip-local."""
     r, lab = readings(spark, data_dir), labels(spark, data_dir)
-    return r, _fit(kind, r, L.resolve_labels(lab))
+    enriched = enriched_for_models(r)
+    return enriched, _fit(kind, enriched, L.resolve_labels(lab))
 
 
 def score_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of danger from a forest fitted on all labelled trips."""
-    r, model = _all_labelled_fit(spark, data_dir, "rf")
-    return model.predict(r)
+    enriched, model = _all_labelled_fit(spark, data_dir, "rf")
+    return model.score_enriched(enriched)
 
 
 def score_with_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of danger from the network fitted on all labelled trips."""
-    r, model = _all_labelled_fit(spark, data_dir, "cnn")
-    return model.predict(r)
+    enriched, model = _all_labelled_fit(spark, data_dir, "cnn")
+    return model.score_enriched(enriched)
 
 
 def score_with_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of danger from the stack fitted on all labelled trips."""
-    r, model = _all_labelled_fit(spark, data_dir, "cnn-rf-stack")
-    return model.predict(r)
+    enriched, model = _all_labelled_fit(spark, data_dir, "cnn-rf-stack")
+    return model.score_enriched(enriched)
 
 
 def trip_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 16-value embedding of every trip from the network trained on labelled trips."""
-    r, model = _all_labelled_fit(spark, data_dir, "cnn")
-    return model.embed_sequences(sequence_table(r, maxlen=model.maxlen))
+    enriched, model = _all_labelled_fit(spark, data_dir, "cnn")
+    return model.embed_sequences(sequence_table(enriched=enriched, maxlen=model.maxlen))
 
 
 def top_reading_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -190,15 +193,17 @@ def top_reading_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return top_scores(scored, "score", k)
 
 
-def _labelled_enriched(spark: SparkSession, data_dir: str):
+def _enriched_all(spark: SparkSession, data_dir: str):
+    """All trips enriched once (with spreads), the resolved labels, and the labelled rows."""
     r, lab = readings(spark, data_dir), labels(spark, data_dir)
     resolved = L.resolve_labels(lab)
-    return r, resolved, with_labels(enrich(L.keep_trips(r, L.labelled(resolved))), resolved)
+    enriched = enrich(r)
+    return enriched, resolved, with_labels(enriched, resolved)
 
 
 def train_reading_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save boosted trees that score single readings of labelled trips."""
-    _, _, data = _labelled_enriched(spark, data_dir)
+    _, _, data = _enriched_all(spark, data_dir)
     scorer = ReadingScorer.fit(data)
     scorer.save(output_path(spark, "model-reading-gbt"))
     counts = data.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(KEY).alias("t")).collect()[0]
@@ -209,26 +214,23 @@ def train_reading_scorer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A danger probability for every reading, from the scorer fitted on labelled trips."""
-    r, _, data = _labelled_enriched(spark, data_dir)
-    scorer = ReadingScorer.fit(data)
-    return scorer.score_enriched(enrich(r))
+    enriched, _, data = _enriched_all(spark, data_dir)
+    return ReadingScorer.fit(data).score_enriched(enriched)
 
 
 def train_top_k_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the reading scorer plus the logistic regression on top-5 scores."""
-    r, resolved, _ = _labelled_enriched(spark, data_dir)
-    labelled_r = L.keep_trips(r, L.labelled(resolved))
-    model = TopKStack.fit(enrich(labelled_r), resolved)
+    enriched, resolved, data = _enriched_all(spark, data_dir)
+    model = TopKStack.fit(enriched, resolved)
     model.save(output_path(spark, "model-top-k"))
-    trips = labelled_r.select(KEY).distinct().count()
+    trips = data.select(KEY).distinct().count()
     return spark.createDataFrame([("top_k_stack", trips)], "model_type string, training_trips bigint")
 
 
 def score_top_k_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of danger from the top-k stack."""
-    r, resolved, _ = _labelled_enriched(spark, data_dir)
-    model = TopKStack.fit(enrich(L.keep_trips(r, L.labelled(resolved))), resolved)
-    return model.score_enriched(enrich(r))
+    enriched, resolved, _ = _enriched_all(spark, data_dir)
+    return TopKStack.fit(enriched, resolved).score_enriched(enriched)
 
 
 def top_k_logistic_fit(spark: SparkSession, data_dir: str, c: float = 0.1) -> DataFrame:
@@ -264,11 +266,12 @@ def compare_models_holdout(spark: SparkSession, data_dir: str, seed: int = 0, mi
             log.warning("hold-out AUC undefined: %s", exc)
             return None
 
+    train_e, hold_e = enrich(train_r), enrich(hold_r)
     results.append(("random_baseline", auc_of(S.random_scores(hold_r, seed))))
-    results.append(("forest", auc_of(_fit("rf", train_r, resolved, min_leaf, seed).predict(hold_r))))
-    topk = TopKStack.fit(enrich(train_r), resolved)
-    results.append(("top_k_stack", auc_of(topk.predict(hold_r))))
-    results.append(("cnn", auc_of(_fit("cnn", train_r, resolved, min_leaf, seed).predict(hold_r))))
-    results.append(("cnn_rf_stack", auc_of(_fit("cnn-rf-stack", train_r, resolved, min_leaf, seed).predict(hold_r))))
+    results.append(("forest", auc_of(_fit("rf", train_e, resolved, min_leaf, seed).score_enriched(hold_e))))
+    results.append(("top_k_stack", auc_of(TopKStack.fit(train_e, resolved).score_enriched(hold_e))))
+    results.append(("cnn", auc_of(_fit("cnn", train_e, resolved, min_leaf, seed).score_enriched(hold_e))))
+    stack = _fit("cnn-rf-stack", train_e, resolved, min_leaf, seed)
+    results.append(("cnn_rf_stack", auc_of(stack.score_enriched(hold_e))))
     rows = [(m, n_train, total - n_train, a) for m, a in results]
     return spark.createDataFrame(rows, "model string, train_trips bigint, holdout_trips bigint, auc double")
