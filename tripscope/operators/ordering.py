@@ -111,7 +111,11 @@ def context_rows(ranked: DataFrame, context: int) -> DataFrame:
     edges = ranked.join(F.broadcast(bounds), PART).where(
         (F.col(IDX) < F.col("_lo") + context) | (F.col(IDX) > F.col("_hi") - context)
     ).drop("_lo", "_hi")
-    ranked_edges = edges.withColumn("_r", F.row_number().over(Window.orderBy(IDX)))
+    from tripscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(ranked.sparkSession)
+    # At most 2 * context rows per partition: stored once so both directions reuse it.
+    ranked_edges = edges.withColumn("_r", F.row_number().over(Window.orderBy(IDX))).checkpoint()
     firsts = ranked_edges.groupBy(PART).agg(F.min("_r").alias("_fr"), F.max("_r").alias("_lr"))
     offsets = F.sequence(F.lit(1), F.lit(context))
     spread = ranked_edges.withColumn("_d", F.explode(offsets))
