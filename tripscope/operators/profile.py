@@ -19,6 +19,8 @@ from tripscope.operators.ranking import interpolated_quantiles
 from tripscope.schema import KEY
 
 MAX_BINS = 50
+# Relative spread below which a variable counts as constant in correlations.
+ZERO_SPREAD = 1e-9
 
 
 def duration_bins(trips: DataFrame, key: str = KEY) -> DataFrame:
@@ -140,7 +142,8 @@ def correlation_matrix(table: DataFrame, variables: Sequence[str], by: str | Non
     """Pairwise-complete Pearson r for every ordered pair: ``[by,] a, b, r``.
 
     For each pair only rows where both values are present and finite count;
-    r is NULL with fewer than two such rows or zero variance of either.
+    r is NULL with fewer than two such rows or zero variance of either
+    (a spread below ``ZERO_SPREAD * (1 + max |value|)``, i.e. rounding noise).
     Each row fans out into one record per unordered pair, and one grouped
     aggregate (combined map-side) computes every pair's moments.
     """
@@ -159,11 +162,15 @@ def correlation_matrix(table: DataFrame, variables: Sequence[str], by: str | Non
             ))
     long = finite.select(*keys, F.explode(F.array(*pairs)).alias("_p")).select(*keys, "_p.a", "_p.b", "_p.x", "_p.y")
     moments = long.groupBy(*keys, "a", "b").agg(
-        F.covar_samp("x", "y").alias("_c"), F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy")
+        F.covar_samp("x", "y").alias("_c"), F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"),
+        F.max(F.abs("x")).alias("_mx"), F.max(F.abs("y")).alias("_my"),
     )
+    # A spread at rounding level (for example the trip mean of a signal minus its own
+    # trip mean) counts as zero variance, so noise is never correlated.
     defined = (
-        F.col("_c").isNotNull() & ~F.isnan("_c") & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-        & ~F.isnan("_sx") & ~F.isnan("_sy")
+        F.col("_c").isNotNull() & ~F.isnan("_c") & ~F.isnan("_sx") & ~F.isnan("_sy")
+        & (F.col("_sx") > F.lit(ZERO_SPREAD) * (1 + F.col("_mx")))
+        & (F.col("_sy") > F.lit(ZERO_SPREAD) * (1 + F.col("_my")))
     )
     r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_c") / (F.col("_sx") * F.col("_sy"))))
