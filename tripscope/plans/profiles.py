@@ -36,15 +36,12 @@ def approx_signal_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     for c in SENSOR_COLUMNS:
         aggs += [F.count(c).alias(f"n_{c}"), F.percentile_approx(c, [0.25, 0.5, 0.75], accuracy).alias(f"q_{c}")]
     row = r.agg(*aggs)
-    parts = [
-        row.select(F.lit(c).alias("signal"), F.col(f"n_{c}").alias("n"),
-                   F.col(f"q_{c}")[0].alias("q25"), F.col(f"q_{c}")[1].alias("q50"), F.col(f"q_{c}")[2].alias("q75"))
+    per_signal = F.array(*[
+        F.struct(F.lit(c).alias("signal"), F.col(f"n_{c}").alias("n"), F.col(f"q_{c}")[0].alias("q25"),
+                 F.col(f"q_{c}")[1].alias("q50"), F.col(f"q_{c}")[2].alias("q75"))
         for c in SENSOR_COLUMNS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ])
+    return row.select(F.explode(per_signal).alias("_s")).select("_s.*")
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:

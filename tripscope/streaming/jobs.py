@@ -25,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tripscope.operators.labels import keep_trips
 from tripscope.operators.sensors import enrich, enriched_columns
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY, LABELS_SCHEMA, READINGS_WITH_SOURCE_SCHEMA
 from tripscope.sources.readers import clean_readings
 from tripscope.streaming.tables import VersionedTable
 
+# Hash buckets of the reading store: a batch reads only the buckets of trips it touches.
+STORE_BUCKETS = 64
+
 
 def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
     reader: DataStreamReader = spark.readStream.schema(schema)
@@ -71,15 +73,14 @@ class TripRecompute:
     """Per batch: store readings, recompute touched trips, write them as a version."""
 
     def __init__(self, spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame]):
-        self.store = VersionedTable(spark, os.path.join(root, "readings"))
+        self.store = VersionedTable(spark, os.path.join(root, "readings"), buckets=STORE_BUCKETS)
         self.output = VersionedTable(spark, os.path.join(root, "output"))
         self.compute = compute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.store.write_version(batch, batch_id)
         touched = batch.select(KEY).distinct()
-        stored = self.store.versions().where(F.col("version") <= batch_id).drop("version")
-        self.output.write_version(self.compute(keep_trips(stored, touched)), batch_id)
+        self.output.write_version(self.compute(self.store.rows_of(touched, batch_id)), batch_id)
 
 
 def stream_trip_features(

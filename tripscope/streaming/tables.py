@@ -20,18 +20,42 @@ from pyspark.sql import functions as F
 from tripscope.schema import KEY
 
 VERSION = "version"
+BUCKET = "bucket"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str = KEY):
-        self.spark, self.path, self.key = spark, path, key
+    """``buckets`` > 0 also splits each version by a hash of the key, so readers
+    that need a few keys list and read only those keys' bucket folders."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = KEY, buckets: int = 0):
+        self.spark, self.path, self.key, self.buckets = spark, path, key, buckets
 
     def _version_path(self, version: int) -> str:
         return os.path.join(self.path, f"{VERSION}={int(version)}")
 
+    def bucket_of(self, key_col) -> Column:
+        return F.pmod(F.xxhash64(key_col), F.lit(self.buckets))
+
     def write_version(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as version ``version``, replacing an earlier attempt of it."""
-        rows.write.mode("overwrite").parquet(self._version_path(version))
+        if self.buckets:
+            rows = rows.withColumn(BUCKET, self.bucket_of(F.col(self.key)))
+            rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self._version_path(version))
+        else:
+            rows.write.mode("overwrite").parquet(self._version_path(version))
+
+    def rows_of(self, keys: DataFrame, up_to: int) -> DataFrame:
+        """Stored rows (versions up to ``up_to``) of the trips in ``keys``.
+
+        With buckets, only the touched buckets are listed and read: the
+        bucket numbers (at most ``buckets`` values) are the only thing that
+        reaches the driver.
+        """
+        rows = self.versions().where(F.col(VERSION) <= up_to)
+        if self.buckets:
+            touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
+            rows = rows.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        return rows.drop(VERSION).join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def versions(self) -> DataFrame | None:
         """All stored rows with their ``version`` column, or None before the first write."""

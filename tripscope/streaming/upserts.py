@@ -16,18 +16,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.operators.labels import keep_trips
 from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY
 from tripscope.sources.readers import clean_readings
+from tripscope.streaming.jobs import STORE_BUCKETS
 from tripscope.streaming.tables import VERSION, VersionedTable
 
 
 class TripFeatureTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.readings = VersionedTable(spark, os.path.join(root, "readings"))
+        self.readings = VersionedTable(spark, os.path.join(root, "readings"), buckets=STORE_BUCKETS)
         self.features = VersionedTable(spark, os.path.join(root, "features"))
         self.ledger = VersionedTable(spark, os.path.join(root, "ledger"), key="source_file")
 
@@ -51,8 +51,7 @@ class TripFeatureTable:
         version = self._next_version()
         self.readings.write_version(new, version)
         touched = new.select(KEY).distinct()
-        stored = self.readings.versions().where(F.col(VERSION) <= version).drop(VERSION)
-        rows = trip_features(enrich(keep_trips(stored, touched), spreads=False))
+        rows = trip_features(enrich(self.readings.rows_of(touched, version), spreads=False))
         self.features.write_version(rows, version)
         self.ledger.write_version(new.select("source_file").distinct(), version)
         return True
