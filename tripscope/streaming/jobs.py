@@ -32,7 +32,7 @@ from tripscope.sources.readers import clean_readings
 from tripscope.streaming.tables import VersionedTable
 
 # Hash buckets of the reading store: a batch reads only the buckets of trips it touches.
-STORE_BUCKETS = 64
+STORE_BUCKETS = 16
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
