@@ -81,7 +81,13 @@ def histogram(values: DataFrame, column: str, by: str | None = None, edges: dict
     ``edges`` may give explicit ``{group: (lo, hi, k, n)}`` instead of the rule.
     """
     spark = values.sparkSession
-    edges = edges if edges is not None else histogram_edges(values, column, by)
+    if edges is None:
+        from tripscope.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
+        # The rule reads the values several times; store the one or two columns once.
+        values = values.select(column, *([by] if by else [])).checkpoint()
+        edges = histogram_edges(values, column, by)
     rows = []
     for g, (lo, hi, k, n) in edges.items():
         width = (hi - lo) / k

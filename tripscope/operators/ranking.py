@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tripscope.functions.expr import col_
 
 BUCKET_BITS = 8
+# Largest bucket whose distinct values are read on the driver.
+READ_LIMIT = 4096
 _OFFSET = 1100
 
 
@@ -78,16 +80,19 @@ def running_totals(
     sums: Sequence[str],
     descending: bool = False,
     inclusive: bool = True,
+    bits: int = 16,
 ) -> DataFrame:
     """Add ``cum_<c>`` = sum of ``c`` over rows ordered before (and at) each row.
 
     ``df`` must hold one row per distinct ``order`` value (aggregate first).
     Offsets per bucket come from a window over the bucket table; the running
-    sum inside a bucket is a window partitioned by bucket.
+    sum inside a bucket is a window partitioned by bucket. With 16 mantissa
+    bits a bucket spans 1/65536 of a binade, so even densely clustered
+    scores spread over many window tasks.
     """
     b = "_bucket"
     sign = -1 if descending else 1
-    tagged = df.withColumn(b, monotone_bucket(F.col(order)) * F.lit(sign))
+    tagged = df.withColumn(b, monotone_bucket(F.col(order), bits) * F.lit(sign))
     totals = tagged.groupBy(b).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     wb = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(b, *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in sums])
@@ -104,37 +109,56 @@ def running_totals(
 def order_statistics(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]:
     """Exact values at 0-based ``ranks`` among the non-NULL values of ``column``.
 
-    Reads the bucket histogram, then the distinct values (with counts) of
-    only the buckets that hold the wanted ranks.
+    The column is stored once; ranks are located by narrowing: a bucket
+    histogram at 8 mantissa bits shared by all ranks, then, inside each
+    chosen bucket only, at 24 and at 40 bits, stopping once a bucket holds at
+    most ``READ_LIMIT`` values. A 40-bit bucket holds at most 4,096 distinct
+    doubles, so every read of distinct values on the driver is bounded.
     """
-    x = F.col(column)
-    tagged = df.select(x.alias("_v")).where(F.col("_v").isNotNull()).withColumn("_bucket", monotone_bucket("_v"))
+    from tripscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+    found: dict[int, float] = {}
+    _narrow(values, {r: r for r in set(ranks)}, (8, 24, 40), found)
+    return [found[r] for r in ranks]
+
+
+def _narrow(scope: DataFrame, wanted: dict[int, int], levels: Sequence[int], found: dict[int, float]) -> None:
+    """Resolve ``wanted`` (rank -> offset inside ``scope``) into ``found``."""
+    if not levels:
+        _read_values(scope, wanted, found)
+        return
+    tagged = scope.withColumn("_bucket", monotone_bucket("_v", levels[0]))
     counts = sorted(tagged.groupBy("_bucket").count().collect(), key=lambda r: r[0])
-    starts, acc = [], 0
-    for bucket, c in counts:
-        starts.append((bucket, acc, c))
-        acc += c
-    where = {}
-    for r in ranks:
-        if r < 0 or r >= acc:
-            raise IndexError(f"rank {r} outside 0..{acc - 1}")
-        for bucket, s, c in starts:
-            if s <= r < s + c:
-                where.setdefault(bucket, []).append((r, r - s))
+    total = sum(c for _, c in counts)
+    per_bucket: dict[int, tuple[int, dict[int, int]]] = {}
+    for rank, offset in wanted.items():
+        if offset < 0 or offset >= total:
+            raise IndexError(f"rank {rank} outside the {total} values")
+        seen = 0
+        for bucket, c in counts:
+            if offset < seen + c:
+                per_bucket.setdefault(bucket, (c, {}))[1][rank] = offset - seen
+                break
+            seen += c
+    for bucket, (size, inner) in per_bucket.items():
+        part = tagged.where(F.col("_bucket") == bucket).drop("_bucket")
+        if size <= READ_LIMIT:
+            _read_values(part, inner, found)
+        else:
+            _narrow(part, inner, levels[1:], found)
+
+
+def _read_values(scope: DataFrame, wanted: dict[int, int], found: dict[int, float]) -> None:
+    distinct = sorted(scope.groupBy("_v").count().collect(), key=lambda r: r[0])
+    for rank, offset in wanted.items():
+        seen = 0
+        for v, c in distinct:
+            if offset < seen + c:
+                found[rank] = float(v)
                 break
-    out = {}
-    for bucket, wanted in where.items():
-        values = sorted(
-            tagged.where(F.col("_bucket") == bucket).groupBy("_v").count().collect(), key=lambda r: r[0]
-        )
-        for r, off in wanted:
-            seen = 0
-            for v, c in values:
-                if off < seen + c:
-                    out[r] = float(v)
-                    break
-                seen += c
-    return [out[r] for r in ranks]
+            seen += c
 
 
 def interpolated_quantiles(df: DataFrame, column: str, probs: Sequence[float], n: int) -> list[float]:
