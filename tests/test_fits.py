@@ -23,6 +23,7 @@ def newton_logistic(x, y, c):
 
 def test_top_k_logistic_matches_newton(spark):
     rng = np.random.default_rng(11)
+    # Made-up top-5 scores and labels for the test.
     n = 120
     x = np.sort(rng.gamma(2.0, 3.0, size=(n, 5)), axis=1)[:, ::-1]
     y = (rng.random(n) < 1 / (1 + np.exp(-(x[:, 0] - 6) / 2))).astype(float)

@@ -36,6 +36,7 @@ def test_network_shapes_follow_the_architecture():
 
 
 def _synthetic_sequences(spark, n=48, maxlen=30):
+    # Made-up sequences for the test: label 1 trips get a raised speed channel.
     rng = np.random.default_rng(0)
     rows = []
     for i in range(n):
@@ -62,6 +63,7 @@ def test_cnn_learns_planted_signal_and_round_trips(spark):
 
 def test_forest_save_load_and_kind_checks(spark):
     rng = np.random.default_rng(4)
+    # Made-up trip features for the test, shifted by the label.
     rows = [(i, *[float(v) for v in rng.normal(size=18) + (i % 2)], i % 2) for i in range(60)]
     table = spark.createDataFrame(rows, ["bookingID", *TRIP18, "label"])
     model = ForestModel.fit(table, trees=10, min_leaf=5)

@@ -47,6 +47,7 @@ def test_random_scores_depend_only_on_key(spark):
 
 def test_csv_files_align_by_header(spark):
     folder = tempfile.mkdtemp(prefix="csv-", dir=os.environ.get("TMPDIR", "/tmp"))
+    # Two made-up delivery files that list the same columns in different orders.
     with open(os.path.join(folder, "a.csv"), "w") as fh:
         fh.write("bookingID,Speed\n1,2\n")
     with open(os.path.join(folder, "b.csv"), "w") as fh:
