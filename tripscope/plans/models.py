@@ -51,9 +51,11 @@ def _fit(kind: str, enriched: DataFrame, resolved: DataFrame, min_leaf: int = 75
 
 
 def _holdout_auc(model, hold_readings: DataFrame, resolved: DataFrame):
-    scored = model.score_enriched(enriched_for_models(hold_readings))
+    """AUC over the labelled hold-out trips (unlabelled ones are scored but not evaluated)."""
+    labelled = L.labelled(resolved)
+    scored = model.score_enriched(enriched_for_models(hold_readings)).join(labelled.select(KEY), KEY, "left_semi")
     try:
-        return trip_auc(scored, L.labelled(resolved).join(scored.select(KEY), KEY, "left_semi")).collect()[0]["auc"]
+        return trip_auc(scored, labelled.join(scored.select(KEY), KEY, "left_semi")).collect()[0]["auc"]
     except EvaluationError as exc:
         log.warning("hold-out AUC undefined: %s", exc)
         return None
