@@ -82,3 +82,15 @@ def test_forest_save_load_and_kind_checks(spark):
     write_meta(spark, bad, {"kind": "nonsense"})
     with pytest.raises(ModelKindError):
         load_model(spark, bad)
+
+
+def test_train_and_validate_counts_and_holdout_auc(spark, sf001):
+    from tripscope.plans.models import train_and_validate
+
+    row = train_and_validate(spark, sf001, "rf", min_leaf=5).collect()[0]
+    assert row["holdout_trips"] == round(0.3 * row["sampled_trips"])
+    assert row["train_trips"] + row["holdout_trips"] == row["sampled_trips"]
+    assert row["labelled_train_trips"] <= row["train_trips"]
+    assert row["holdout_auc"] is not None and 0.0 <= row["holdout_auc"] <= 1.0
+    few = train_and_validate(spark, sf001, "rf", sample_size=12, val_ratio=None, min_leaf=5).collect()[0]
+    assert few["sampled_trips"] == 12 and few["holdout_trips"] == 0 and few["holdout_auc"] is None
