@@ -62,3 +62,35 @@ def write_predictions_job(spark: SparkSession, data_dir: str, out: str | None =
     write_predictions(s, out)
     write_predictions(s, out)
     return read_predictions(spark, out)
+
+
+def reading_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality report per delivered file of both deliveries.
+
+    One row per ``source_file``: reading_rows, trips, null_cells (NULL sensor
+    cells after NaN cleaning), null_second_rows, gps_loss_rows (Speed -1 with
+    Bearing 0), duplicate_rows (rows beyond the first of a group identical
+    in every reading column) and g_unit_rows (raw acceleration norm below
+    3 m/s^2, typical of handsets that report in g). Duplicates are counted by
+    one aggregate over all columns, combined map-side.
+    """
+    rows = deliveries(spark, data_dir)
+    sensors = READING_COLUMNS[1:]
+    nulls = sum((F.col(c).isNull().cast("int") for c in sensors), F.lit(0))
+    norm = F.sqrt(sum((F.col(c) * F.col(c) for c in ("acceleration_x", "acceleration_y", "acceleration_z")), F.lit(0.0)))
+    per_file = rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("reading_rows"),
+        F.count_distinct("bookingID").alias("trips"),
+        F.sum(nulls).cast("long").alias("null_cells"),
+        F.count(F.when(F.col("second").isNull(), True)).alias("null_second_rows"),
+        F.count(F.when((F.col("Speed") == -1) & (F.col("Bearing") == 0), True)).alias("gps_loss_rows"),
+        F.count(F.when(norm < 3, True)).alias("g_unit_rows"),
+    )
+    dupes = (
+        rows.groupBy("source_file", *READING_COLUMNS).count()
+        .groupBy("source_file").agg(F.sum(F.col("count") - 1).cast("long").alias("duplicate_rows"))
+    )
+    return per_file.join(dupes, "source_file").select(
+        "source_file", "reading_rows", F.col("trips").cast("long"), "null_cells", "null_second_rows",
+        "gps_loss_rows", "duplicate_rows", "g_unit_rows",
+    )
