@@ -127,3 +127,23 @@ def test_duration_bins_right_closed(spark):
                                "bookingID long, second_max double")
     got = sorted((r["bookingID"], r["duration_bin"]) for r in duration_bins(df).collect())
     assert got == [(1, 0), (2, 2), (3, 38)]
+
+
+def test_enrich_ignores_partitioning(spark, sf001):
+    from tripscope.schema import ENRICHED_COLUMNS
+    from tripscope.sources.readers import load_readings
+
+    r = load_readings(spark, sf001)
+
+    def run(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            rows = enrich(r.repartition(parts)).select(*ENRICHED_COLUMNS).collect()
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        return sorted((tuple(row) for row in rows), key=lambda t: tuple((v is None, 0.0 if v is None else v) for v in t))
+
+    one, many = run(1), run(64)
+    assert len(one) == r.count()
+    for a, b in zip(one, many):
+        assert all(close(x, y, 1e-9) if isinstance(x, float) else x == y for x, y in zip(a, b)), (a, b)

@@ -68,19 +68,36 @@ def rank_rows(
     )
 
 
+STORED: list[str] = []
+
+
 def stored_ranking(ranked: DataFrame) -> DataFrame:
     """Write ranked rows once to the shared folder and read them back.
 
     Afterwards ``_part`` and ``_idx`` are stored values, identical for every
     branch that reads them and for every retried task, and lineage is cut.
+    The folder is new for every call and recorded in ``STORED``.
     """
     from tripscope.session import scratch_path
 
     path = scratch_path(ranked.sparkSession, "trip-order")
     ranked.write.mode("errorifexists").parquet(path)
+    STORED.append(path)
     return ranked.sparkSession.read.parquet(path)
 
 
+def release_stored(spark, since: int) -> None:
+    """Delete the stored rankings this process made after ``len(STORED)`` was ``since``.
+
+    Call it only once every result that reads them has been written.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while len(STORED) > since:
+        path = jvm.org.apache.hadoop.fs.Path(STORED.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def block_table(ranked: DataFrame, key: str = KEY) -> DataFrame:
     """One row per (trip, partition) with the offset of the block inside its trip.
 

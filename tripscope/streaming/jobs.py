@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tripscope.operators import ordering
 from tripscope.operators.sensors import enrich, enriched_columns
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY, LABELS_SCHEMA, READINGS_WITH_SOURCE_SCHEMA
@@ -78,9 +79,11 @@ class TripRecompute:
         self.compute = compute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        mark = len(ordering.STORED)
         self.store.write_version(batch, batch_id)
         touched = batch.select(KEY).distinct()
         self.output.write_version(self.compute(self.store.rows_of(touched, batch_id)), batch_id)
+        ordering.release_stored(batch.sparkSession, mark)
 
 
 def stream_trip_features(

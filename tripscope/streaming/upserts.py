@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripscope.operators import ordering
 from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY
@@ -51,8 +52,10 @@ class TripFeatureTable:
         version = self._next_version()
         self.readings.write_version(new, version)
         touched = new.select(KEY).distinct()
+        mark = len(ordering.STORED)
         rows = trip_features(enrich(self.readings.rows_of(touched, version), spreads=False))
         self.features.write_version(rows, version)
+        ordering.release_stored(self.spark, mark)
         self.ledger.write_version(new.select("source_file").distinct(), version)
         return True
 
