@@ -182,6 +182,3 @@ def block_window(key: str = KEY) -> Window:
     """Window of one block ordered by trip order: use with row frames."""
     return Window.partitionBy(key, PART).orderBy(IDX)
 
-
-def drop_internal(df: DataFrame) -> DataFrame:
-    return df.where(~F.col(HALO)).drop(HALO, PART, IDX)

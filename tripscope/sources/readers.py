@@ -11,7 +11,7 @@ missing data.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -157,13 +157,16 @@ def read_csv_folder(
 def first_files(df: DataFrame, n: int | None, column: str = "source_file") -> DataFrame:
     """Rows whose ``column`` is among the first ``n`` distinct values in byte order.
 
-    The distinct file names are few (one per delivered file), so the cut-off
-    value is found by an aggregate and the rows are filtered against it.
+    The distinct file names are few (one per delivered file); the cut-off
+    name is one value read on the driver and the rows are filtered against
+    it. Spark's default string order compares UTF-8 bytes.
     """
     if n is None:
         return df
     if n <= 0:
         return df.limit(0)
     names = df.select(column).distinct()
-    cutoff = names.orderBy(F.col(column).cast("binary")).limit(n).agg(F.max(F.col(column).cast("binary")).alias("_cut"))
-    return df.join(F.broadcast(cutoff), F.col(column).cast("binary") <= F.col("_cut")).drop("_cut")
+    cut = names.orderBy(column).limit(n).agg(F.max(column)).collect()[0][0]
+    if cut is None:
+        return df.limit(0)
+    return df.where(F.col(column) <= F.lit(cut))
