@@ -74,3 +74,32 @@ def test_predictions_round_trip(spark):
     write_predictions(df, out)
     write_predictions(df, out)
     assert sorted(read_predictions(spark, out).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_evaluate_files_and_csv_dataset(spark):
+    from tripscope.plans.workflows import evaluate_files, load_csv_dataset
+
+    root = tempfile.mkdtemp(prefix="dataset-")
+    os.makedirs(os.path.join(root, "features"))
+    os.makedirs(os.path.join(root, "labels"))
+    # Made-up files for the test: two feature files with different column orders.
+    with open(os.path.join(root, "features", "a.csv"), "w") as fh:
+        fh.write("bookingID,second,Speed\n1,0,3\n1,1,4\n")
+    with open(os.path.join(root, "features", "b.csv"), "w") as fh:
+        fh.write("Speed,second,bookingID\n5,0,2\n")
+    with open(os.path.join(root, "labels", "l.csv"), "w") as fh:
+        fh.write("bookingID,label\n1,0\n1,1\n2,0\n3,1\n4,0\n")
+    with open(os.path.join(root, "p.csv"), "w") as fh:
+        fh.write("bookingID,prediction\n1,0.4\n2,0.1\n3,0.8\n4,0.4\n")
+    readings, labels = load_csv_dataset(spark, root)
+    assert sorted((r["bookingID"], r["second"], r["Speed"]) for r in readings.collect()) == [
+        (1, 0.0, 3.0), (1, 1.0, 4.0), (2, 0.0, 5.0)]
+    row = evaluate_files(spark, os.path.join(root, "p.csv"), os.path.join(root, "labels")).collect()[0]
+    assert (row["prediction_rows"], row["label_rows"], row["auc"]) == (4, 5, 0.875)
+
+
+def test_select_features_by_pattern(spark):
+    from tripscope.operators.labels import select_features
+
+    df = spark.createDataFrame([(1, 1.0, 2.0, 3.0, 4.0)], "bookingID long, a_max double, b_std double, acceleration_c double, d double")
+    assert select_features(df, "max|std").columns == ["bookingID", "a_max", "b_std"]

@@ -101,3 +101,12 @@ def trip_counts(readings: DataFrame, labels: DataFrame, key: str = KEY) -> DataF
             "labelled_trips_with_readings"
         ),
     )
+
+
+def select_features(df: DataFrame, pattern: str, key: str = KEY) -> DataFrame:
+    """The key plus every column whose name matches the regular expression ``pattern``.
+
+    Models use explicit, saved column lists; this is for exploration, where a
+    pattern such as ``max|std`` picks a family of summary columns.
+    """
+    return df.select(key, df.colRegex(f"`^(?!{key}$).*({pattern}).*$`"))
