@@ -163,3 +163,14 @@ def trip_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     z = P.standardize(t, TRIP17)
     comps = P.principal_components(z, TRIP17, 2)
     return P.project(z, TRIP17, comps).join(t.select(KEY, "label"), KEY).select(KEY, "pc1", "pc2", "label")
+
+
+def reading_histogram_per_label(spark: SparkSession, data_dir: str, column: str = "gyro_filtered_magnitude") -> DataFrame:
+    """Per-label density histogram of one enriched signal over the readings of labelled trips.
+
+    Compares how safe and dangerous trips distribute a calibrated signal;
+    bins follow the same Freedman-Diaconis rule, per label.
+    """
+    enriched = enrich(readings(spark, data_dir), spreads=False)
+    labelled = L.label_rows(enriched.select(KEY, column), labels(spark, data_dir))
+    return P.histogram(labelled, column, by="label")
