@@ -51,3 +51,20 @@ def test_upsert_applies_a_delivery_once(spark, sf001):
     assert not table.merge(late)
     want = trip_features(enrich(load_readings(spark, sf001, late=True), spreads=False))
     assert rounded(table.current().select(*want.columns)) == rounded(want)
+
+
+def test_stream_features_resume_after_restart(spark, sf001):
+    r = spark.read.parquet(table_path(sf001, "readings"))
+    late = spark.read.parquet(table_path(sf001, "late_readings"))
+    root = tempfile.mkdtemp(prefix="stream-restart-")
+    readings_in = os.path.join(tempfile.mkdtemp(prefix="landing-"), "readings")
+    late_in = os.path.join(tempfile.mkdtemp(prefix="landing-"), "late")
+    first, second = r.randomSplit([0.5, 0.5], seed=1)
+    first.repartition(2).write.parquet(readings_in)
+    late.limit(0).write.parquet(late_in)
+    jobs.stream_trip_features(spark, [readings_in, late_in], root)
+    second.repartition(2).write.mode("append").parquet(readings_in)
+    late.repartition(1).write.mode("append").parquet(late_in)
+    got = jobs.stream_trip_features(spark, [readings_in, late_in], root)
+    want = trip_features(enrich(load_readings(spark, sf001, late=True), spreads=False))
+    assert rounded(got.select(*want.columns)) == rounded(want)
