@@ -94,3 +94,17 @@ def test_train_and_validate_counts_and_holdout_auc(spark, sf001):
     assert row["holdout_auc"] is not None and 0.0 <= row["holdout_auc"] <= 1.0
     few = train_and_validate(spark, sf001, "rf", sample_size=12, val_ratio=None, min_leaf=5).collect()[0]
     assert few["sampled_trips"] == 12 and few["holdout_trips"] == 0 and few["holdout_auc"] is None
+
+
+def test_compare_models_uses_one_split(spark, sf001):
+    from tripscope.plans.models import compare_models_holdout
+    from tripscope.operators.labels import labelled
+    from tripscope.sources.readers import load_labels, load_readings
+
+    trips = labelled(load_labels(spark, sf001)).join(
+        load_readings(spark, sf001, late=True).select("bookingID").distinct(), "bookingID", "left_semi").count()
+    rows = {r["model"]: r for r in compare_models_holdout(spark, sf001, min_leaf=5).collect()}
+    assert set(rows) == {"random_baseline", "forest", "top_k_stack", "cnn", "cnn_rf_stack"}
+    assert all(r["train_trips"] == int(0.7 * trips) and r["holdout_trips"] == trips - int(0.7 * trips)
+               for r in rows.values())
+    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows.values())
