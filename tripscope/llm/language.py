@@ -83,7 +83,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     counts = texts.per_slice(chosen, count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= grams).select("lang", "gram").toPandas()
+    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= grams).select("lang", "gram", "n").toPandas()
     languages = list(top.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index)
     cells = np.zeros((CELLS, max(1, -(-len(languages) // 64))), np.uint64)
     for i, lang in enumerate(languages):

@@ -43,6 +43,11 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SL
             row = end
 
 
+def column(values: object, kind: pa.DataType) -> pa.Array:
+    """Values as an Arrow array of the given type."""
+    return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+
+
 def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema`` for one slice of rows, to every row."""
     from pyspark.sql.types import _parse_datatype_string
@@ -53,6 +58,6 @@ def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=size):
             if made := work(part):
-                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in fields], schema=fields)
+                yield pa.RecordBatch.from_arrays([column(made[f.name], f.type) for f in fields], schema=fields)
 
     return frame.mapInArrow(run, schema)
