@@ -10,13 +10,15 @@ def brute_force(rows, min_chars):
     first, runs = {}, []
     for i, text in sorted(rows, key=lambda r: r[0]):
         split = [] if text is None else text.split("\n")
-        for at in range(len(split)):
-            for n in (1, 2, 4, 8, 16, 32, 64):
-                run = tuple(split[at : at + n])
-                if len(run) == n and sum(map(len, run)) >= min_chars:
-                    first.setdefault(run, (i, at))
-                    runs.append((i, at, run))
-                    break
+        for line in range(len(split)):
+            for back in (0, 1):  # runs that start at the line, runs that end there
+                for n in (1, 2, 4, 8, 16, 32, 64):
+                    at = line - back * (n - 1)
+                    run = tuple(split[max(at, 0) : at + n])
+                    if len(run) == n and sum(map(len, run)) >= min_chars:
+                        first[run] = min(first.get(run, (i, at)), (i, at))
+                        runs.append((i, at, run))
+                        break
     gone = {(i, at + k) for i, at, run in runs if first[run] < (i, at) for k in range(len(run))}
     return {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in rows}
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.session import scratch_path
+from tripscope.llm.texts import stored
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -31,7 +31,7 @@ def shingles(text_col: str, words: int = SHINGLE_WORDS) -> tuple[Column, Column]
 
 def _exploded(frame: DataFrame, keys: list[Column], text_col: str, words: int) -> DataFrame:
     hashes, joined = shingles(text_col, words)
-    return frame.select(*keys, hashes.alias("words")).select(*(c for c in ("id", "content")), F.explode(joined).alias("shingle"))
+    return frame.select(*keys, hashes.alias("words")).select("id", "content", F.explode(joined).alias("shingle"))
 
 
 def find_items(frame: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text", words: int = SHINGLE_WORDS, containment: float = CONTAINMENT) -> DataFrame:
@@ -42,22 +42,17 @@ def find_items(frame: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     rows and items give one pair. Other columns are not carried. The items' shingles are stored, so that the
     planner knows their size when it chooses between a broadcast and a shuffle.
     """
-    spark = frame.sparkSession
     keys = lambda i, t: [F.col(i).cast("long").alias("id"), F.xxhash64(t).alias("content")]
-    stored = scratch_path(spark, "item-shingles")
     sets = _exploded(items, keys(item_id_col, item_text_col), item_text_col, words).groupBy("id", "content").agg(F.array_sort(F.collect_set("shingle")).alias("all"))
     size = F.size("all")
     sketch = size - F.ceil(size * containment - 1e-9).cast("int") + 1
-    sets.select(F.col("id").alias("item_id"), F.col("content").alias("item"), size.alias("n"), F.posexplode("all").alias("rank", "shingle"), sketch.alias("sketch")).write.parquet(stored)
-    known = spark.read.parquet(stored)
+    sketched = sets.select(F.col("id").alias("item_id"), F.col("content").alias("item"), size.alias("n"), F.posexplode("all").alias("rank", "shingle"), sketch.alias("sketch"))
+    known = stored(sketched, "item-shingles")
 
-    hits = scratch_path(spark, "sketch-hits")
     rows = frame.select(F.col(id_col).alias("given"), F.col(text_col).alias("body"))
     small = known.where("rank < sketch").select("shingle", "item_id", "item")
-    _exploded(rows, keys("given", "body"), "body", words).join(small, "shingle").select("id", "content", "item_id", "item").distinct().write.parquet(hits)
-    likely = spark.read.parquet(hits)
-
-    wanted = likely.select(F.col("id").alias("i"), F.col("content").alias("c")).distinct()
+    hits = _exploded(rows, keys("given", "body"), "body", words).join(small, "shingle")
+    wanted = stored(hits.select(F.col("id").alias("i"), F.col("content").alias("c")).distinct(), "sketch-hits")
     checked = rows.join(wanted, F.col("given").cast("long").eqNullSafe(F.col("i")) & (F.xxhash64("body") == F.col("c")), "left_semi")
     had = _exploded(checked, keys("given", "body"), "body", words).join(known.select("shingle", "item_id", "item", "n"), "shingle")
     counts = had.distinct().groupBy("id", "content", "item_id", "item", "n").agg(F.count("*").alias("shared"))

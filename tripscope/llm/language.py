@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tripscope.llm import texts
@@ -111,14 +112,17 @@ def _popcounts(data: np.ndarray, at: np.ndarray, found: LanguageFilter) -> tuple
 
 
 def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of each whole text: ``id``, ``lang_pred`` and ``score``, the share of its n-grams that fit.
+    """The language of each whole text: ``id``, ``lang_pred``, ``score`` and ``row``, the input row.
+
+    The score is the share of the text's n-grams that fit the language.
 
     A text that is null or has no letter is undetermined (``und``, score 0). A text whose n-grams fit no
     language, or fit several equally, gets the one of them with most training text. Without learnt languages every text is
-    undetermined. Repeated rows each give a row; other columns are not carried.
+    undetermined. Repeated rows each give a row.
     """
     shared = frame.sparkSession.sparkContext.broadcast(learnt)
     chance = learnt.by_chance
+    kept = lambda batch: {c: batch.column(c) for c in ("id", "row")}
 
     def work(batch: pa.RecordBatch) -> dict:
         found = shared.value
@@ -129,15 +133,17 @@ def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", t
         for i in np.flatnonzero(~known & (at[1:] > at[:-1])):
             known[i] = any(c.isalpha() for c in column[int(i)].as_py())
         if not found.languages:
-            return {"id": batch.column("id"), "lang_pred": [UNDETERMINED] * batch.num_rows, "score": [0.0] * batch.num_rows}
+            return kept(batch) | {"lang_pred": [UNDETERMINED] * batch.num_rows, "score": [0.0] * batch.num_rows}
         hits, total = _popcounts(data, at, found)
         fitting = np.clip((hits - total[:, None] * chance) / (1 - chance), 0, None)
         best = fitting.argmax(1)
         score = np.minimum(1, fitting[np.arange(len(best)), best] / np.maximum(total, 1))
         names = [found.languages[i] if ok else UNDETERMINED for i, ok in zip(best, known)]
-        return {"id": batch.column("id"), "lang_pred": names, "score": np.where(known, score, 0.0)}
+        return kept(batch) | {"lang_pred": names, "score": np.where(known, score, 0.0)}
 
-    return texts.per_slice(texts.documents(frame, id_col, text_col), work, "id long, lang_pred string, score double")
+    rows = texts.documents(frame, id_col, text_col, F.struct("*").alias("row"))
+    schema = StructType([rows.schema["id"], *StructType.fromDDL("lang_pred string, score double"), rows.schema["row"]])
+    return texts.per_slice(rows, work, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

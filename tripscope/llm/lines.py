@@ -7,6 +7,8 @@ first position of an interval keeps its run; the same run is deleted at all late
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def _doubled(runs: Column, step: int) -> Column:
 
 
 def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS, rounds: int = ROUNDS) -> DataFrame:
-    """From each line of each text, the shortest run of 1, 2, 4, ... lines with enough characters.
+    """At each line of each text, the shortest runs of 1, 2, 4, ... lines with enough characters that start and end there.
 
     Columns: ``id`` and ``content``, which name the row, ``at``, ``lines`` and ``name``.
     """
@@ -39,9 +41,16 @@ def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN
     found = frame.select(*_row_key(id_col, text_col), names.alias("runs0"))
     for r in range(rounds):
         found = found.withColumn(f"runs{r + 1}", _doubled(F.col(f"runs{r}"), 1 << r))
-    long_enough = lambda r, i: F.when(F.get(f"runs{r}", i)["size"] >= min_chars, F.struct(F.lit(1 << r).alias("lines"), F.get(f"runs{r}", i)["name"].alias("name")))
-    chosen = F.transform("runs0", lambda _, i: F.coalesce(*(long_enough(r, i) for r in range(rounds + 1))))
-    return found.select("id", "content", F.posexplode(chosen).alias("at", "run")).where("run is not null").select("id", "content", "at", "run.*")
+
+    def shortest(start: Callable[[Column, int], Column]) -> Column:
+        def run(r: int, at: Column) -> Column:
+            own = F.get(f"runs{r}", at)
+            return F.when(own["size"] >= min_chars, F.struct(at.alias("at"), F.lit(1 << r).alias("lines"), own["name"].alias("name")))
+
+        return F.transform("runs0", lambda _, i: F.coalesce(*(run(r, start(i, 1 << r)) for r in range(rounds + 1))))
+
+    both = F.array_distinct(F.concat(shortest(lambda i, _: i), shortest(lambda i, n: i - (n - 1))))
+    return found.select("id", "content", F.explode(both).alias("run")).where("run is not null").select("id", "content", "run.*")
 
 
 def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
@@ -52,8 +61,8 @@ def remove_earlier_lines(frame: DataFrame, id_col: str = "doc_id", text_col: str
     """The input with later copies of line runs cut from its texts, and ``n_lines`` and ``n_removed``.
 
     A run is later if the same lines also start in a row of smaller id, or further up in the same text. Lines
-    end at newlines and are compared whole. A run counts if it has ``min_chars`` characters; of the runs from one
-    line, the shortest of 1, 2, 4, ... lines that does is taken. A null text stays null and has no lines; rows
+    end at newlines and are compared whole. A run counts if it has ``min_chars`` characters; of those that start
+    at a line, and of those that end there, the shortest of 1, 2, 4, ... lines is taken. A null text stays null and has no lines; rows
     of equal id don't affect each other; a null id counts as larger than all others. Input columns stay, but
     ones named ``n_lines`` or ``n_removed`` are replaced.
     """

@@ -8,6 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tripscope.session import scratch_path
 
 #: Text bytes that one slice holds at most, unless a single text is longer.
 SLICE_BYTES = 4 << 20
@@ -48,12 +52,9 @@ def column(values: object, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
-def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str, size: int = SLICE_BYTES) -> DataFrame:
+def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str | StructType, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema`` for one slice of rows, to every row."""
-    from pyspark.sql.types import _parse_datatype_string
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    fields = to_arrow_schema(_parse_datatype_string(schema))
+    fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=size):
@@ -61,3 +62,10 @@ def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], s
                 yield pa.RecordBatch.from_arrays([column(made[f.name], f.type) for f in fields], schema=fields)
 
     return frame.mapInArrow(run, schema)
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back: later plans know its size and don't compute it again."""
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
