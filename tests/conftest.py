@@ -56,7 +56,3 @@ EDGE_ROWS = [
 def edge(spark):
     rows = [tuple([r[0]] + [float(v) for v in r[1:]]) for r in EDGE_ROWS]
     return spark.createDataFrame(rows, READINGS_SCHEMA)
-
-
-def readings_df(spark, rows):
-    return spark.createDataFrame([tuple([r[0]] + [None if v is None else float(v) for v in r[1:]]) for r in rows], READINGS_SCHEMA)

@@ -54,3 +54,19 @@ def test_pca_matches_numpy(spark):
         assert np.allclose(got, want, atol=1e-9)
     pcs = np.array([[r["pc1"], r["pc2"]] for r in project(z, cols, comps).orderBy("bookingID").collect()])
     assert abs(np.corrcoef(pcs.T)[0, 1]) < 1e-9 and pcs[:, 0].var() >= pcs[:, 1].var()
+
+
+def test_scores_repeat_under_other_settings(spark, sf001):
+    from tripscope.plans import models
+
+    found = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "8"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r.bookingID: r.prediction for r in models.score_trips(spark, sf001).collect()})
+        unlabelled = {r.bookingID: r.prediction for r in models.score_unlabelled_trips(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and all(0 <= p <= 1 for p in found[0].values())
+    assert unlabelled and all(found[0][k] == p for k, p in unlabelled.items())

@@ -70,3 +70,20 @@ def test_interpolated_quantiles_match_numpy(spark):
     df = spark.createDataFrame([(float(v),) for v in x], "v double")
     got = interpolated_quantiles(df, "v", [0.25, 0.5, 0.75], len(x))
     assert np.allclose(got, np.quantile(x, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)
+
+
+def test_histogram_counts_lie_between_the_reported_edges(spark, sf001):
+    import os
+
+    from tripscope.operators.profile import histogram
+    from tripscope.schema import SENSOR_COLUMNS
+    from tripscope.sources.readers import load_readings
+
+    r = load_readings(spark, os.path.join(os.path.dirname(sf001), "sf0.1")).cache()
+    for column in SENSOR_COLUMNS:
+        values = np.array([x[0] for x in r.select(column).where(f"`{column}` is not null").collect()])
+        bins = sorted(histogram(r, column).collect(), key=lambda b: b.bin)
+        for b in bins:
+            last = b is bins[-1]
+            assert b["count"] == ((values >= b.lower) & ((values <= b.upper) if last else (values < b.upper))).sum(), (column, b)
+    r.unpersist()

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import readings_df
+from made_readings import readings_df
 from tripscope.operators.sensors import calibrate_gyro, enrich
 from tripscope.operators.sequences import top_scores, trip_sequences
 from tripscope.operators.summary import trip_features

@@ -68,3 +68,17 @@ def test_stream_features_resume_after_restart(spark, sf001):
     got = jobs.stream_trip_features(spark, [readings_in, late_in], root)
     want = trip_features(enrich(load_readings(spark, sf001, late=True), spreads=False))
     assert rounded(got.select(*want.columns)) == rounded(want)
+
+
+def test_failing_read_is_not_an_empty_table(spark):
+    import pytest
+
+    from tripscope.streaming.tables import VersionedTable
+
+    root = tempfile.mkdtemp(prefix="table-")
+    assert VersionedTable(spark, os.path.join(root, "new")).versions() is None
+    os.makedirs(os.path.join(root, "bad", "version=0"))
+    with open(os.path.join(root, "bad", "version=0", "part-0.parquet"), "w") as f:
+        f.write("damaged on purpose for this test")
+    with pytest.raises(Exception):
+        VersionedTable(spark, os.path.join(root, "bad")).versions()

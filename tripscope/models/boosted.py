@@ -21,7 +21,7 @@ from tripscope.models.store import write_meta
 from tripscope.operators.sensors import enrich
 from tripscope.operators.sequences import top_scores
 from tripscope.schema import KEY, READING21
-from tripscope.session import ensure_checkpoint_dir
+from tripscope.session import ensure_checkpoint_dir, stored
 
 TOP_K = 5
 VAL_COLUMNS = [f"val_{i}" for i in range(1, TOP_K + 1)]
@@ -44,8 +44,8 @@ class ReadingScorer:
         """Fit on enriched readings that carry ``label``; the input is stored first."""
         spark = labelled_enriched.sparkSession
         ensure_checkpoint_dir(spark)
-        data = assemble(labelled_enriched, READING21).select("features", F.col("label").cast("double").alias("label"))
-        data = training_frame(data)
+        data = assemble(labelled_enriched, READING21).withColumn("label", F.col("label").cast("double"))
+        data = training_frame(data, [KEY, "sequence"])
         gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=bins,
                             minInstancesPerNode=min_leaf, seed=seed, checkpointInterval=10)
         return cls(gbt.fit(data))
@@ -73,7 +73,7 @@ def fit_top_k_logistic(top: DataFrame, c: float = 0.1, features=VAL_COLUMNS) ->
     The summed log-loss plus ||w||^2 / (2c) has the same optimum as MLlib's
     mean log-loss plus (regParam / 2) ||w||^2 with regParam = 1 / (c * n).
     """
-    data = training_frame(assemble(top, features).select("features", F.col("label").cast("double").alias("label")))
+    data = training_frame(assemble(top, features).withColumn("label", F.col("label").cast("double")), [KEY])
     counts = data.groupBy("label").count().collect()
     if len(counts) < 2:
         raise ValueError("logistic regression needs both classes")
@@ -96,7 +96,7 @@ class TopKStack:
     @classmethod
     def fit(cls, enriched: DataFrame, resolved_labels: DataFrame, key: str = KEY, **kw) -> TopKStack:
         """Fit both stages on enriched readings of labelled trips (second stage in-sample)."""
-        labels = resolved_labels.where(F.col("label").isNotNull()).select(key, "label")
+        labels = stored(resolved_labels.where(F.col("label").isNotNull()).select(key, "label"), "labels")
         labelled = enriched.join(labels, key)
         scorer = ReadingScorer.fit(labelled, **kw)
         top = top_scores(scorer.score_enriched(labelled), "prediction", TOP_K).join(labels, key)

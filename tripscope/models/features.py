@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tripscope.operators.sensors import enrich
 from tripscope.operators.sequences import trip_sequences
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY
+from tripscope.session import ensure_checkpoint_dir, stored
 
 
 def enriched_for_models(readings: DataFrame) -> DataFrame:
@@ -31,39 +33,35 @@ def sequence_table(readings: DataFrame | None = None, enriched: DataFrame | None
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
-    """NULL, NaN and infinities become 0, then the columns become one vector, in order."""
-    clean = df.withColumns({c: finite_or_zero(c) for c in features})
+    """NULL, NaN and infinities become 0, then the columns become one vector, in order.
+
+    Values are rounded to single precision: sums that Spark adds up in another order still give the same value.
+    """
+    clean = df.withColumns({c: finite_or_zero(F.col(c).cast("float").cast("double")) for c in features})
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(clean)
 
 
-def training_frame(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Store a model's training rows once and size their partitions by row count.
+#: Partitions of a model's training rows. MLlib draws each tree's rows per partition, so the number is part of
+#: a fit, like its seed; raise it for tables that need more tasks.
+TRAINING_PARTITIONS = 16
 
-    Iterative fitters read the input many times; stored rows cut lineage,
-    and partitions of about ``rows_per_partition`` rows (at least one per
-    core) keep per-task overhead low without limiting parallelism at scale.
-    """
-    from tripscope.session import ensure_checkpoint_dir
 
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    stored = df.checkpoint()
-    n = stored.count()
-    want = max(spark.sparkContext.defaultParallelism, -(-n // rows_per_partition))
-    have = stored.rdd.getNumPartitions()
-    if want < have:
-        return stored.coalesce(want)
-    if want > have:
-        return stored.repartition(want)
-    return stored
+def training_frame(df: DataFrame, keys: Sequence[str], partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Store a model's training rows (``features`` and ``label``) in an order that only their keys decide.
 
+    The same rows and seed then give the same fit, whatever the cluster's size or settings. ``keys`` should
+    tell rows apart; rows that share them are told apart by their hash.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    own = F.xxhash64(*keys, vector_to_array("features"), "label")
+    placed = df.select("features", "label", own.alias("_place"))
+    return placed.repartition(partitions, "_place").sortWithinPartitions("_place").select("features", "label").checkpoint()
 
-def class1_probability(df: DataFrame, column: str = "probability") -> F.Column:
-    from pyspark.ml.functions import vector_to_array
 
+def class1_probability(df: DataFrame, column: str = "probability") -> F.Column:
     return vector_to_array(F.col(column))[1]
 
 
 def with_labels(df: DataFrame, resolved_labels: DataFrame, key: str = KEY) -> DataFrame:
-    """Inner join to non-NULL resolved labels; unlabelled trips drop out."""
-    return df.join(resolved_labels.where(F.col("label").isNotNull()).select(key, "label"), key)
+    """Inner join to non-NULL resolved labels, stored so that a hot trip's readings can be split."""
+    return df.join(stored(resolved_labels.where(F.col("label").isNotNull()).select(key, "label"), "labels"), key)

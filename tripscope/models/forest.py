@@ -28,7 +28,7 @@ def fit_forest(
     Square-root feature sampling per split; depth 30 is MLlib's cap and
     stands for unlimited depth.
     """
-    data = training_frame(assemble(table, features).select("features", F.col("label").cast("double").alias("label")))
+    data = training_frame(assemble(table, features).withColumn("label", F.col("label").cast("double")), [KEY])
     clf = RandomForestClassifier(
         numTrees=trees, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt", maxDepth=max_depth,
         maxBins=max_bins, seed=seed, featuresCol="features", labelCol="label",

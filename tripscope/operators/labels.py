@@ -1,9 +1,9 @@
 """Trip labels and predictions: resolution to one row per trip, and keyed joins.
 
 Label tables may repeat a trip, agree or conflict; every consumer first
-collapses them with a maximum, so a dangerous label wins. The joins here are
-equi-joins on the trip key; the reading side is the large one and adaptive
-execution splits a hot trip's partition when it is joined.
+collapses them with a maximum, so a dangerous label wins. Resolved labels are
+stored before they are joined to readings: adaptive execution splits a hot
+trip's join partition only if neither side is an aggregate on the trip key.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.schema import KEY
+from tripscope.session import stored
 
 
 def resolve_labels(labels: DataFrame, key: str = KEY, with_conflicts: bool = False) -> DataFrame:
@@ -47,7 +48,7 @@ def drop_trips(df: DataFrame, trips: DataFrame, key: str = KEY) -> DataFrame:
 
 def label_rows(df: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Attach each trip's resolved, non-NULL label; unlabelled trips drop out."""
-    return df.join(labelled(labels, key), key)
+    return df.join(stored(labelled(labels, key), "labels"), key)
 
 
 def predictions_with_labels(scores: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
@@ -71,6 +72,13 @@ def require_unique(df: DataFrame, key: str = KEY, what: str = "table") -> None:
         raise ValueError(f"{what} repeats keys, e.g. {[r[key] for r in bad]}; a one-to-one join would multiply rows")
 
 
+def join_one_to_one(left: DataFrame, right: DataFrame, key: str = KEY) -> DataFrame:
+    """Inner join of two tables that must each hold a key once; fails if any key repeats."""
+    require_unique(left, key, "the left table")
+    require_unique(right, key, "the right table")
+    return left.join(right, key)
+
+
 def class_balance(labels: DataFrame) -> DataFrame:
     """Raw label rows per label value, NULL as its own group."""
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("label_rows"))

@@ -26,14 +26,15 @@ ZERO_SPREAD = 1e-9
 def duration_bins(trips: DataFrame, key: str = KEY) -> DataFrame:
     """Trips under 40 minutes in right-closed two-minute bins named by lower edge."""
     d = F.col("second_max")
+    carried = [c for c in ("label",) if c in trips.columns]
     return trips.where((d > 0) & (d < 2400)).select(
-        key, "second_max", (F.lit(2) * (F.ceil(d / F.lit(120.0)) - F.lit(1))).cast("int").alias("duration_bin")
+        key, "second_max", *carried, (F.lit(2) * (F.ceil(d / F.lit(120.0)) - F.lit(1))).cast("int").alias("duration_bin")
     )
 
 
 def label_share_by_duration(labelled_trips: DataFrame, key: str = KEY) -> DataFrame:
     """Trip counts and shares of label 0 and 1 per duration bin."""
-    binned = duration_bins(labelled_trips, key).join(labelled_trips.select(key, "label"), key)
+    binned = duration_bins(labelled_trips, key)
     counts = binned.groupBy("duration_bin").agg(
         F.count(F.when(F.col("label") == 0, True)).cast("long").alias("trips_0"),
         F.count(F.when(F.col("label") == 1, True)).cast("long").alias("trips_1"),
@@ -101,10 +102,12 @@ def histogram(values: DataFrame, column: str, by: str | None = None, edges: dict
     x = F.col(column)
     tagged = values.where(x.isNotNull()).select((F.col(by) if by else F.lit(None).cast(gtype)).alias("_g"), x.alias("_x"))
     tagged = tagged.join(F.broadcast(params), tagged["_g"].eqNullSafe(params["_g"])).drop(params["_g"])
-    binned = tagged.select(
-        "_g",
-        F.least(F.greatest(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1, F.lit(1)), F.col("_k"))
-        .cast("int").alias("bin"),
+    # Division may round a value across an edge: compare with the edges as they are reported.
+    near = tagged.withColumn("_b", F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")) + 1)
+    edge = lambda i: F.col("_lo") + i * F.col("_w")
+    moved = F.when(F.col("_x") < edge(F.col("_b") - 1), F.col("_b") - 1).when(F.col("_x") >= edge(F.col("_b")), F.col("_b") + 1).otherwise(F.col("_b"))
+    binned = near.select(
+        "_g", F.least(F.greatest(moved, F.lit(1)), F.col("_k")).cast("int").alias("bin")
     ).groupBy("_g", "bin").agg(F.count(F.lit(1)).alias("count"))
     out = grid.join(binned, (grid["_g"].eqNullSafe(binned["_g"])) & (grid["bin"] == binned["bin"]), "left")
     out = out.select(

@@ -35,8 +35,10 @@ from tripscope.schema import (
     TIEBREAK_COLUMNS,
     TIME,
 )
+from tripscope.session import stored
 
 AXES = ("x", "y", "z")
+_SUPPLIED = tuple(f"gyro_{a}_filtered" for a in AXES)
 
 
 def wrap_bearing(d, mode: str = "fold180"):
@@ -83,7 +85,8 @@ def enrich(
 
     ``smoothing`` is the width of the centred rolling mean that estimates
     gravity (even widths lean backwards). Supplied ``gyro_<a>_stable`` columns
-    are kept as the bias. ``spreads=False`` leaves out the two per-reading
+    are kept as the bias, supplied ``gyro_<a>_filtered`` columns as the
+    calibrated axes; these also break ties of trip order. ``spreads=False`` leaves out the two per-reading
     spread columns that need a second pass over the readings
     (``gyro_filtered_std``, ``acceleration_gravity_diff_std``); trip
     summaries aggregate the magnitudes directly and do not need them.
@@ -93,7 +96,9 @@ def enrich(
         raise ValueError("smoothing must be at least 1")
     back, ahead = smoothing // 2, (smoothing - 1) // 2
     stats = _gyro_stats(df, key)
-    extra = list(keep) + [f"gyro_{a}_stable" for a in AXES if f"gyro_{a}_stable" in df.columns]
+    supplied = [c for c in _SUPPLIED if c in df.columns]
+    extra = list(keep) + [f"gyro_{a}_stable" for a in AXES if f"gyro_{a}_stable" in df.columns] + supplied
+    tiebreak = [*tiebreak, *supplied]
     base = df.select(*READING_COLUMNS, *[c for c in extra if c not in READING_COLUMNS])
     rows, pairs = ordered_blocks(
         base, context=max(1, back, ahead), key=key, time=time, tiebreak=tiebreak, block_extra=stats
@@ -120,7 +125,7 @@ def enrich(
         F.col(POS).alias("_pos"),
         F.col(TRIP_ROWS),
         *[F.col(f"gyro_{a}_stable") for a in AXES],
-        *[(F.col(f"gyro_{a}") - F.col(f"gyro_{a}_stable")).alias(f"gyro_{a}_filtered") for a in AXES],
+        *[F.col(c) if c in supplied else (F.col(f"gyro_{a}") - F.col(f"gyro_{a}_stable")).alias(c) for a, c in zip(AXES, _SUPPLIED)],
         *[g[a].alias(f"acceleration_{a}_gravity") for a in AXES],
         norm3("acceleration_x", "acceleration_y", "acceleration_z").alias("acceleration_magnitude"),
         *[(F.col(f"acceleration_{a}") - g[a]).alias(f"acceleration_{a}_gravity_diff") for a in AXES],
@@ -183,16 +188,19 @@ def calibrate_gyro(df: DataFrame, key: str = KEY) -> DataFrame:
     """Raw readings plus the eight gyro columns (bias, calibrated axes, norm, spread).
 
     Needs no trip order: trip means and the spread of the calibrated norm
-    are aggregates joined back on the trip key. Adaptive execution splits a
-    hot trip's join partition across tasks.
+    are aggregates joined back on the trip key. They are stored first, so
+    that adaptive execution can split a hot trip's join partition.
     """
-    stats = _gyro_stats(df, key).drop("acceleration_std")
-    cols = [c for c in df.columns if c not in stats.columns or c == key]
-    rows = df.select(*cols).join(stats, key)
-    rows = rows.withColumns({f"gyro_{a}_filtered": F.col(f"gyro_{a}") - F.col(f"gyro_{a}_stable") for a in AXES})
-    rows = rows.withColumn("gyro_filtered_magnitude", norm3("gyro_x_filtered", "gyro_y_filtered", "gyro_z_filtered"))
-    spread = rows.groupBy(key).agg(F.stddev_samp("gyro_filtered_magnitude").alias("gyro_filtered_std"))
-    return rows.join(spread, key).select(*READING_COLUMNS, *GYRO_COLUMNS)
+
+    def calibrated(stats: DataFrame) -> DataFrame:
+        cols = [c for c in df.columns if c not in stats.columns or c == key]
+        rows = df.select(*cols).join(stats, key)
+        rows = rows.withColumns({f"gyro_{a}_filtered": F.col(f"gyro_{a}") - F.col(f"gyro_{a}_stable") for a in AXES})
+        return rows.withColumn("gyro_filtered_magnitude", norm3("gyro_x_filtered", "gyro_y_filtered", "gyro_z_filtered"))
+
+    means = stored(_gyro_stats(df, key).drop("acceleration_std"), "gyro-means")
+    spread = calibrated(means).groupBy(key).agg(F.stddev_samp("gyro_filtered_magnitude").alias("gyro_filtered_std"))
+    return calibrated(stored(means.join(spread, key), "gyro-stats")).select(*READING_COLUMNS, *GYRO_COLUMNS)
 
 
 def accelerometer_features(df: DataFrame, smoothing: int = 3, key: str = KEY) -> DataFrame:

@@ -27,6 +27,15 @@ def trip_features(enriched: DataFrame, key: str = KEY) -> DataFrame:
     return out.select(key, *TRIP18)
 
 
+def trip_durations(readings: DataFrame, key: str = KEY) -> DataFrame:
+    """The trip features that need no trip order: duration, timed readings and mean step.
+
+    Equal to the same columns of :func:`trip_features`, from one aggregate of raw readings.
+    """
+    out = readings.groupBy(key).agg(F.max("second").alias("second_max"), F.nullif(F.count("second"), F.lit(0)).alias("sequence_max"))
+    return out.withColumn("second_sequence_ratio", F.col("second_max") / F.col("sequence_max"))
+
+
 def trip_profile(enriched: DataFrame, stat: str, key: str = KEY) -> DataFrame:
     """Mean, max or sample std of the 18 profile signals per trip.
 

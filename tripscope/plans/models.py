@@ -251,7 +251,7 @@ def compare_models_holdout(spark: SparkSession, data_dir: str, seed: int = 0, mi
     resolved = L.resolve_labels(lab)
     trips = L.labelled(resolved).join(r.select(KEY).distinct(), KEY, "left_semi").select(KEY)
     total = trips.count()
-    n_train = int(0.7 * total)
+    n_train = 7 * total // 10
     parts = S.split_trips(trips, 0.0, seed, holdout=total - n_train)
     ensure_checkpoint_dir(spark)
     parts = parts.checkpoint()

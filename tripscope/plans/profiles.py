@@ -9,9 +9,10 @@ from tripscope.operators import labels as L
 from tripscope.operators import profile as P
 from tripscope.operators.sensors import enrich
 from tripscope.functions.expr import nan_to_null
-from tripscope.operators.summary import trip_features, trip_profile
+from tripscope.operators.summary import trip_durations, trip_features, trip_profile
 from tripscope.plans.common import labels, readings, scores
 from tripscope.schema import KEY, PROFILE18, SENSOR_COLUMNS, TRIP17
+from tripscope.session import stored
 
 STATS = ("mean", "max", "std")
 
@@ -100,14 +101,19 @@ def _labelled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.label_rows(feats, labels(spark, data_dir))
 
 
+def labelled_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duration, timed readings and mean step of labelled trips, with the label."""
+    return L.label_rows(trip_durations(readings(spark, data_dir)), labels(spark, data_dir))
+
+
 def duration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips under 40 minutes with their right-closed two-minute bin."""
-    return P.duration_bins(trip_features(_enriched(spark, data_dir)))
+    return P.duration_bins(trip_durations(readings(spark, data_dir)))
 
 
 def label_share_by_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Safe and dangerous trip counts and shares per two-minute duration bin."""
-    return P.label_share_by_duration(_labelled_trips(spark, data_dir))
+    return P.label_share_by_duration(labelled_durations(spark, data_dir))
 
 
 def reading_signal_histogram(spark: SparkSession, data_dir: str, column: str = "gyro_x", trip: int | None = None) -> DataFrame:
@@ -119,7 +125,7 @@ def reading_signal_histogram(spark: SparkSession, data_dir: str, column: str = "
 
 
 def _log_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _labelled_trips(spark, data_dir)
+    t = labelled_durations(spark, data_dir)
     t = t.where((F.col("second_max") > 0) & (F.col("second_max") < 7200))
     return t.select(KEY, "label", F.log2("second_max").alias("log2_duration"))
 
@@ -137,7 +143,7 @@ def duration_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-label density histogram of the mean reading interval, where under 40 s."""
-    t = _labelled_trips(spark, data_dir).where(F.col("second_sequence_ratio") < 40)
+    t = labelled_durations(spark, data_dir).where(F.col("second_sequence_ratio") < 40)
     return P.histogram(t, "second_sequence_ratio", by="label")
 
 
@@ -148,18 +154,18 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histogram of timed readings per trip."""
-    t = trip_features(_enriched(spark, data_dir)).select(F.col("sequence_max").cast("double").alias("sequence_max"))
+    t = trip_durations(readings(spark, data_dir)).select(F.col("sequence_max").cast("double").alias("sequence_max"))
     return P.histogram(t, "sequence_max")
 
 
 def standardize_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scored 17 max and std trip features of labelled trips (population std)."""
-    return P.standardize(_labelled_trips(spark, data_dir), TRIP17)
+    return P.standardize(stored(_labelled_trips(spark, data_dir), "labelled-trips"), TRIP17)
 
 
 def trip_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled trips on the first two principal components of their standardised features."""
-    t = _labelled_trips(spark, data_dir)
+    t = stored(_labelled_trips(spark, data_dir), "labelled-trips")
     z = P.standardize(t, TRIP17)
     comps = P.principal_components(z, TRIP17, 2)
     return P.project(z, TRIP17, comps).join(t.select(KEY, "label"), KEY).select(KEY, "pc1", "pc2", "label")

@@ -9,8 +9,7 @@ from tripscope.operators import labels as L
 from tripscope.operators import sampling as S
 from tripscope.operators.reshape import signals_long
 from tripscope.plans.common import labels, readings
-from tripscope.plans.labels import label_trip_features
-from tripscope.plans.profiles import trip_pca_projection
+from tripscope.plans.profiles import labelled_durations, trip_pca_projection
 from tripscope.schema import KEY
 
 FILTER_BOUNDS = {"second_max": (7200.0, 2400.0), "second_sequence_ratio": (40.0,)}
@@ -22,7 +21,7 @@ def filter_trips_by_duration(
     """Labelled trips of class ``label`` whose ``column`` is strictly below ``bound``."""
     if column not in FILTER_BOUNDS:
         raise ValueError(f"column must be one of {sorted(FILTER_BOUNDS)}")
-    t = label_trip_features(spark, data_dir)
+    t = labelled_durations(spark, data_dir)
     return t.where((F.col("label") == label) & (F.col(column) < bound)).select(
         KEY, "label", "second_max", "second_sequence_ratio"
     )

@@ -6,7 +6,6 @@ version folder if it exists, so re-running a micro-batch after a failure
 writes the same folder again and nothing is counted twice. Readers merge on
 read: each key's rows come from the newest version holding that key
 (``latest``), or every version's partial aggregate is combined (``combine``).
-``compact`` folds all versions into one when the log grows long.
 """
 
 from __future__ import annotations
@@ -55,14 +54,13 @@ class VersionedTable:
         if self.buckets:
             touched = [r[0] for r in keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()]
             rows = rows.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        return rows.drop(VERSION).join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return rows.drop(VERSION).join(keys.select(self.key), self.key, "left_semi")
 
     def versions(self) -> DataFrame | None:
         """All stored rows with their ``version`` column, or None before the first write."""
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self.spark.read.parquet(self.path) if system.exists(path) else None
 
     def latest(self) -> DataFrame | None:
         """For each key, the rows of the newest version that holds it.
@@ -83,7 +81,3 @@ class VersionedTable:
         if rows is None:
             return None
         return rows.groupBy(self.key).agg(*aggs)
-
-    def compact(self, current: DataFrame, version: int) -> None:
-        """Write the merged state as one version; older versions then never win a key."""
-        self.write_version(current, version)
