@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -29,6 +28,7 @@ from tripscope.session import scratch_path
 #: Words that the lexicon holds at most; it is tens of MB at this size.
 LEXICON_WORDS = 200_000
 _COUNTED_AT_ONCE = 400_000
+_REMEMBERED = 150_000
 #: White space as the vocabulary's normaliser sees it.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How normalised text falls into words.
@@ -54,6 +54,7 @@ class Vocabulary:
         self.ending: str = model["end_of_word_suffix"]
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self._letters = _byte_letters()
+        self._merged: dict[str, list[int]] = {}
         self._cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def words(self, text: str) -> list[str]:
@@ -76,6 +77,8 @@ class Vocabulary:
         """The ids of one word: join the pair of lowest rank, leftmost first, until none is left."""
         if word in self.special:
             return [self.special[word]]
+        if (known := self._merged.get(word)) is not None:
+            return known
         parts = [self._letters[b] for b in word.encode()]
         parts[-1] += self.ending
         ranks, none = self.ranks, len(self.ranks)
@@ -93,7 +96,10 @@ class Vocabulary:
                     joined.append(parts[i])
                     i += 1
             parts = joined
-        return [self.ids[p] for p in parts]
+        if len(self._merged) >= _REMEMBERED:
+            self._merged.clear()
+        self._merged[word] = found = [self.ids[p] for p in parts]
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -151,7 +157,7 @@ def encode(frame: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
     Strings of special tokens inside a text become those tokens; none are added. A null or empty text has no
     tokens. Repeated rows each give a row; other columns are not carried.
     """
-    content = _content(frame.sparkSession, tokenizer)
+    content = _content(tokenizer)
     rows = texts.documents(frame, id_col, text_col)
     name = ship_lexicon(rows, content, lexicon_words)
     shared = frame.sparkSession.sparkContext.broadcast(content)
@@ -181,17 +187,12 @@ def decode(frame: DataFrame, tokenizer: str, tokens_col: str = "tokens") -> Data
     Null ids decode to an empty text, ids outside the vocabulary to nothing. An input column named ``decoded``
     is replaced.
     """
-    shared = frame.sparkSession.sparkContext.broadcast(_content(frame.sparkSession, tokenizer))
+    names = Vocabulary(_content(tokenizer)).tokens
+    table = F.split(F.lit("\t".join(names.get(i, "") for i in range(max(names) + 1))), "\t")  # one constant for the plan
+    return frame.withColumn("decoded", F.coalesce(F.array_join(F.transform(tokens_col, lambda i: F.get(table, i)), " "), F.lit("")))
 
-    @F.pandas_udf("string")
-    def joined(parts: pd.Series) -> pd.Series:
-        names = _vocabulary(shared.value).tokens
-        return parts.map(lambda ids: "" if ids is None else " ".join([names[i] for i in ids.tolist() if i in names]))
 
-    return frame.withColumn("decoded", joined(F.col(tokens_col)))
-
-
-def _content(spark: SparkSession, tokenizer: str) -> str:
+def _content(tokenizer: str) -> str:
     with open(tokenizer, encoding="utf-8") as file:
         return file.read()
 
