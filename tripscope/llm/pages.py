@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import texts
+from tripscope.session import stored
 
 #: Pages of a host that must share an element before it counts as template.
 TEMPLATE_PAGES = 10
@@ -142,9 +143,9 @@ def main_text(frame: DataFrame, id_col: str = "page_id", url_col: str = "url", h
         return {"page": batch.column("page"), "host": batch.column("host"), "parts": found}
 
     parts = texts.per_slice(keyed.select("page", "host", "text"), hashes, "page long, host string, parts array<long>").select("page", "host", F.explode("parts").alias("part"))
-    held = texts.stored(parts.distinct(), "page-parts")
-    template = texts.stored(held.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= pages).select("host", "part"), "templates")
-    own = texts.stored(held.join(template, ["host", "part"]).groupBy("page").agg(F.collect_list("part").alias("template")), "page-templates")
+    held = stored(parts.distinct(), "page-parts")
+    template = stored(held.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= pages).select("host", "part"), "templates")
+    own = stored(held.join(template, ["host", "part"]).groupBy("page").agg(F.collect_list("part").alias("template")), "page-templates")
 
     def extract(batch: pa.RecordBatch) -> dict:
         known = batch.column("template").to_pylist()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import texts
+from tripscope.session import stored
 
 #: Good texts that all rules together may reject in a stratum, and the joint chance that any bound is wrong.
 FALSE_REJECTIONS = 0.02
@@ -90,7 +91,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum_col: str, rejections
     """
     good = measured.join(labels.where("good"), "id").select(F.coalesce(stratum_col, F.lit("")).alias("stratum"), *(F.expr(f"int(ceil(least({e}, 1) * {STEPS}))").alias(r) for r, e in RULES.items()))
     long = good.unpivot("stratum", list(RULES), "rule", "step").groupBy("stratum", "rule", "step").agg(F.count("*").alias("n"))
-    counts = texts.stored(long, "quality-counts")
+    counts = stored(long, "quality-counts")
     tests = max(1, counts.select("stratum").distinct().count()) * len(RULES)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
@@ -107,7 +108,7 @@ def cutoffs(measured: DataFrame, labels: DataFrame, stratum_col: str, rejections
         return pd.DataFrame([found])
 
     chosen = counts.groupBy("stratum").applyInPandas(choose, ", ".join(["stratum string", *(f"{r} double" for r in RULES)]))
-    return texts.stored(chosen, "quality-cutoffs")
+    return stored(chosen, "quality-cutoffs")
 
 
 def judge(measured: DataFrame, chosen: DataFrame, stratum_col: str) -> DataFrame:
@@ -126,7 +127,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Texts of under 20 words, or with over 30 % of their words in repeated windows, fail whatever the cutoffs.
     """
-    measured = texts.stored(measure(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text", "lang"), "measures")
+    measured = stored(measure(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id", "text", "lang"), "measures")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
     failed = F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")
     judged = judge(measured, cutoffs(measured, labels, "lang"), "lang")

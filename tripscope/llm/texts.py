@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripscope.session import scratch_path
-
 #: Text bytes that one slice holds at most, unless a single text is longer.
 SLICE_BYTES = 4 << 20
 
@@ -62,10 +60,3 @@ def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], s
                 yield pa.RecordBatch.from_arrays([column(made[f.name], f.type) for f in fields], schema=fields)
 
     return frame.mapInArrow(run, schema)
-
-
-def stored(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared folder and read it back: later plans know its size and don't compute it again."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
