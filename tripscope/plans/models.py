@@ -26,7 +26,7 @@ from tripscope.operators.sensors import enrich
 from tripscope.operators.sequences import top_scores
 from tripscope.plans.common import all_readings, labels, output_path, readings
 from tripscope.schema import KEY
-from tripscope.session import ensure_checkpoint_dir
+from tripscope.session import ensure_checkpoint_dir, stored
 from tripscope.sources.sinks import read_predictions, write_predictions
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ RESULT_SCHEMA = (
 def _fit(kind: str, enriched: DataFrame, resolved: DataFrame, min_leaf: int = 75, seed: int = 0):
     """Fit a trip model of ``kind`` on enriched readings; only labelled trips are used."""
     if kind == "rf":
-        table = with_labels(trip_feature_table(enriched=enriched), resolved)
+        table = L.join_one_to_one(stored(trip_feature_table(enriched=enriched), "trip-features"), L.labelled(resolved))
         return ForestModel.fit(table, trees=100, min_leaf=min_leaf, seed=seed)
     if kind == "cnn":
         seqs = with_labels(sequence_table(enriched=enriched), resolved)
@@ -76,8 +76,22 @@ def train_and_validate(
     Returns one row: model_type, sampled_trips, train_trips, holdout_trips,
     labelled_train_trips and holdout_auc (NULL without a hold-out).
     """
-    r = all_readings(spark, data_dir)
-    resolved = L.resolve_labels(labels(spark, data_dir))
+    return train_on(all_readings(spark, data_dir), labels(spark, data_dir), kind, model_path, sample_size, val_ratio, seed, min_leaf)
+
+
+def train_on(
+    r: DataFrame,
+    label_rows: DataFrame,
+    kind: str,
+    model_path: str | None = None,
+    sample_size: int | None = None,
+    val_ratio: float | None = 0.3,
+    seed: int = 0,
+    min_leaf: int = 75,
+) -> DataFrame:
+    """:func:`train_and_validate` on readings and label rows from any source."""
+    spark = r.sparkSession
+    resolved = L.resolve_labels(label_rows)
     ensure_checkpoint_dir(spark)
     sampled = S.choose_trips(r, sample_size, seed).checkpoint()
     n_sampled = sampled.count()

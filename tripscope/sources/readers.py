@@ -83,7 +83,8 @@ def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("prediction", nan_to_null("prediction"))
 
 
-def _hadoop_files(spark: SparkSession, pattern: str) -> list[str]:
+def csv_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a pattern, or lie in folders that do, in path order."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -129,7 +130,7 @@ def read_csv_folder(
     keeps the first N files in ascending path order. No match is an error.
     Only one line per file is read on the driver; the rows are read by tasks.
     """
-    files = _hadoop_files(spark, pattern)
+    files = csv_files(spark, pattern)
     if not files:
         raise FileNotFoundError(f"no file matches {pattern}")
     if file_limit is not None:
