@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripscope.schema import KEY, TIEBREAK_COLUMNS, TIME
+from tripscope.session import temporary_path
 
 PART = "_part"
 IDX = "_idx"
@@ -78,9 +79,7 @@ def stored_ranking(ranked: DataFrame) -> DataFrame:
     branch that reads them and for every retried task, and lineage is cut.
     The folder is new for every call and recorded in ``STORED``.
     """
-    from tripscope.session import scratch_path
-
-    path = scratch_path(ranked.sparkSession, "trip-order")
+    path = temporary_path(ranked.sparkSession, "trip-order")
     ranked.write.mode("errorifexists").parquet(path)
     STORED.append(path)
     return ranked.sparkSession.read.parquet(path)

@@ -11,16 +11,16 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.expr import INF, finite_or_zero
 from tripscope.operators.ranking import interpolated_quantiles
 from tripscope.schema import KEY
+from tripscope.session import stored
 
 MAX_BINS = 50
-# Relative spread below which a variable counts as constant in correlations.
-ZERO_SPREAD = 1e-9
 
 
 def duration_bins(trips: DataFrame, key: str = KEY) -> DataFrame:
@@ -147,46 +147,59 @@ def kernel_density(values: DataFrame, column: str, by: str, points: int = 100) -
     )
 
 
+def _cross_products(variables: Sequence[str], shifts: dict, by: str | None):
+    """Per batch and group, moments of every ordered pair over the rows that have both values."""
+    d = len(variables)
+
+    def run(batches):
+        for batch in batches:
+            groups = batch.groupby(by, dropna=False) if by else [(None, batch)]
+            for group, rows in groups:
+                x = rows[list(variables)].to_numpy(dtype=float)
+                have = np.isfinite(x)
+                full = have.astype(float)
+                centred = np.where(have, x - np.asarray(shifts[group]), 0.0)
+                low = np.stack([np.where(have & have[:, [j]], x, np.inf).min(0, initial=np.inf) for j in range(d)], axis=1)
+                high = np.stack([np.where(have & have[:, [j]], x, -np.inf).max(0, initial=-np.inf) for j in range(d)], axis=1)
+                i, j = (k.ravel() for k in np.indices((d, d)))
+                found = {
+                    "a": i, "b": j, "n": (full.T @ full).ravel(), "x": (centred.T @ full).ravel(), "y": (full.T @ centred).ravel(),
+                    "xx": ((centred**2).T @ full).ravel(), "yy": (full.T @ centred**2).ravel(), "xy": (centred.T @ centred).ravel(),
+                    "low_x": low.ravel(), "high_x": high.ravel(), "low_y": low.T.ravel(), "high_y": high.T.ravel(),
+                }
+                out = pd.DataFrame(found)
+                if by:
+                    out.insert(0, by, group)
+                yield out
+
+    return run
+
+
 def correlation_matrix(table: DataFrame, variables: Sequence[str], by: str | None = None) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair: ``[by,] a, b, r``.
 
-    For each pair only rows where both values are present and finite count;
-    r is NULL with fewer than two such rows or zero variance of either
-    (a spread below ``ZERO_SPREAD * (1 + max |value|)``, i.e. rounding noise).
-    Each row fans out into one record per unordered pair, and one grouped
-    aggregate (combined map-side) computes every pair's moments.
+    For each pair only rows where both values are present and finite count; r is NULL with fewer than two such
+    rows or if either value is the same in all of them. Tasks reduce their rows to one small matrix per group,
+    and the matrices are added up. Values are centred at their group's mean first, so that sums keep precision;
+    the means, one row per group, are the only values on the driver. ``by`` should have few values.
     """
     keys = [by] if by else []
-    finite = table.select(*keys, *[
-        F.when(~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c)) != F.lit(INF)), F.col(c).cast("double")).alias(f"_v{i}")
-        for i, c in enumerate(variables)
-    ])
-    pairs = []
-    for i, a in enumerate(variables):
-        for j in range(i, len(variables)):
-            x, y = F.col(f"_v{i}"), F.col(f"_v{j}")
-            pairs.append(F.struct(
-                F.lit(a).alias("a"), F.lit(variables[j]).alias("b"),
-                F.when(y.isNotNull(), x).alias("x"), F.when(x.isNotNull(), y).alias("y"),
-            ))
-    long = finite.select(*keys, F.explode(F.array(*pairs)).alias("_p")).select(*keys, "_p.a", "_p.b", "_p.x", "_p.y")
-    moments = long.groupBy(*keys, "a", "b").agg(
-        F.covar_samp("x", "y").alias("_c"), F.stddev_samp("x").alias("_sx"), F.stddev_samp("y").alias("_sy"),
-        F.max(F.abs("x")).alias("_mx"), F.max(F.abs("y")).alias("_my"),
-    )
-    # A spread at rounding level (for example the trip mean of a signal minus its own
-    # trip mean) counts as zero variance, so noise is never correlated.
-    defined = (
-        F.col("_c").isNotNull() & ~F.isnan("_c") & ~F.isnan("_sx") & ~F.isnan("_sy")
-        & (F.col("_sx") > F.lit(ZERO_SPREAD) * (1 + F.col("_mx")))
-        & (F.col("_sy") > F.lit(ZERO_SPREAD) * (1 + F.col("_my")))
+    values = [F.when(~F.isnan(F.col(c).cast("double")) & (F.abs(F.col(c)) != F.lit(INF)), F.col(c).cast("double")).alias(c) for c in variables]
+    finite = stored(table.select(*keys, *values), "correlated")
+    means = finite.groupBy(*keys).agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in variables]).collect()
+    shifts = {row[by] if by else None: [row[c] for c in variables] for row in means}
+    sums = ["n", "x", "y", "xx", "yy", "xy"]
+    kind = f"{by} {dict(finite.dtypes)[by]}, " if by else ""
+    schema = kind + "a int, b int, " + ", ".join(f"{c} double" for c in [*sums, "low_x", "high_x", "low_y", "high_y"])
+    parts = finite.mapInPandas(_cross_products(variables, shifts, by), schema)
+    total = parts.groupBy(*keys, "a", "b").agg(
+        *[F.sum(c).alias(c) for c in sums], *[F.min(f"low_{c}").alias(f"low_{c}") for c in "xy"], *[F.max(f"high_{c}").alias(f"high_{c}") for c in "xy"]
     )
-    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(
-        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_c") / (F.col("_sx") * F.col("_sy"))))
-    ))
-    half = moments.select(*keys, "a", "b", r.alias("r"))
-    mirror = half.where(F.col("a") != F.col("b")).select(*keys, F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return half.unionByName(mirror)
+    spread = F.sqrt((F.col("xx") - F.col("x") * F.col("x") / F.col("n")) * (F.col("yy") - F.col("y") * F.col("y") / F.col("n")))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), (F.col("xy") - F.col("x") * F.col("y") / F.col("n")) / spread))
+    defined = (F.col("n") >= 2) & (F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y"))
+    names = F.array(*map(F.lit, variables))
+    return total.select(*keys, F.get(names, "a").alias("a"), F.get(names, "b").alias("b"), F.when(defined, F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)).alias("r"))
 
 
 def standardize(trips: DataFrame, columns: Sequence[str], key: str = KEY) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.functions.expr import nan_to_null
@@ -36,6 +36,13 @@ def trip_durations(readings: DataFrame, key: str = KEY) -> DataFrame:
     return out.withColumn("second_sequence_ratio", F.col("second_max") / F.col("sequence_max"))
 
 
+def centred_mean(column: str) -> Column:
+    """A signal's mean; exactly 0 for gyroscope axes less their own trip mean, not its rounding error."""
+    if column in ("gyro_x_filtered", "gyro_y_filtered", "gyro_z_filtered"):
+        return F.when(F.count(column) > 0, F.lit(0.0))
+    return F.avg(column)
+
+
 def trip_profile(enriched: DataFrame, stat: str, key: str = KEY) -> DataFrame:
     """Mean, max or sample std of the 18 profile signals per trip.
 
@@ -45,5 +52,5 @@ def trip_profile(enriched: DataFrame, stat: str, key: str = KEY) -> DataFrame:
     fn = {"mean": F.avg, "max": F.max, "std": F.stddev_samp}.get(stat)
     if fn is None:
         raise ValueError(f"stat must be mean, max or std, not {stat!r}")
-    out = enriched.groupBy(key).agg(*[fn(c).alias(c) for c in PROFILE18])
+    out = enriched.groupBy(key).agg(*[(centred_mean(c) if stat == "mean" else fn(c)).alias(c) for c in PROFILE18])
     return out.select(key, *[nan_to_null(c).alias(c) for c in PROFILE18])

@@ -10,9 +10,8 @@ from tripscope.functions.expr import INF, nan_to_null
 from tripscope.operators.repair import repair
 from tripscope.operators.sensors import enrich, enriched_columns
 from tripscope.operators.summary import trip_features
-from tripscope.plans.common import all_readings
+from tripscope.plans.common import all_readings, output_path
 from tripscope.schema import KEY, READING_COLUMNS, READINGS_WITH_SOURCE_SCHEMA, TRIP18
-from tripscope.session import stored
 from tripscope.sources.readers import clean_readings, read_delivery, table_path
 
 DEVICE_COLUMNS = ["gyro_x_filtered", "gyro_y_filtered", "gyro_z_filtered"]
@@ -27,7 +26,9 @@ def device_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All delivered readings, each counted once, with GPS loss blanked and one unit of acceleration; stored."""
-    return stored(repair(all_readings(spark, data_dir)), "repaired-readings")
+    path = output_path(spark, "repaired-readings")
+    repair(all_readings(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def enrich_device_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def _fit(kind: str, enriched: DataFrame, resolved: DataFrame, min_leaf: int = 75
 def _holdout_auc(model, hold_readings: DataFrame, resolved: DataFrame):
     """AUC over the labelled hold-out trips (unlabelled ones are scored but not evaluated)."""
     labelled = L.labelled(resolved)
-    scored = model.score_enriched(enriched_for_models(hold_readings)).join(labelled.select(KEY), KEY, "left_semi")
+    scored = model.score_enriched(stored(enriched_for_models(hold_readings), "enriched"))
+    scored = stored(scored.join(labelled.select(KEY), KEY, "left_semi"), "holdout-scores")
     try:
         return trip_auc(scored, labelled.join(scored.select(KEY), KEY, "left_semi")).collect()[0]["auc"]
     except EvaluationError as exc:
@@ -174,7 +175,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def _all_labelled_fit(spark: SparkSession, data_dir: str, kind: str):
     """Enrich every trip once, fit on the labelled ones; features are trip-local."""
     r, lab = readings(spark, data_dir), labels(spark, data_dir)
-    enriched = enriched_for_models(r)
+    enriched = stored(enriched_for_models(r), "enriched")
     return enriched, _fit(kind, enriched, L.resolve_labels(lab))
 
 
@@ -213,7 +214,7 @@ def _enriched_all(spark: SparkSession, data_dir: str):
     """All trips enriched once (with spreads), the resolved labels, and the labelled rows."""
     r, lab = readings(spark, data_dir), labels(spark, data_dir)
     resolved = L.resolve_labels(lab)
-    enriched = enrich(r)
+    enriched = stored(enrich(r), "enriched")
     return enriched, resolved, with_labels(enriched, resolved)
 
 
@@ -282,7 +283,7 @@ def compare_models_holdout(spark: SparkSession, data_dir: str, seed: int = 0, mi
             log.warning("hold-out AUC undefined: %s", exc)
             return None
 
-    train_e, hold_e = enrich(train_r), enrich(hold_r)
+    train_e, hold_e = (stored(enrich(x), "enriched") for x in (train_r, hold_r))
     results.append(("random_baseline", auc_of(S.random_scores(hold_r, seed))))
     results.append(("forest", auc_of(_fit("rf", train_e, resolved, min_leaf, seed).score_enriched(hold_e))))
     results.append(("top_k_stack", auc_of(TopKStack.fit(train_e, resolved).score_enriched(hold_e))))

@@ -9,7 +9,7 @@ from tripscope.operators import labels as L
 from tripscope.operators import profile as P
 from tripscope.operators.sensors import enrich
 from tripscope.functions.expr import nan_to_null
-from tripscope.operators.summary import trip_durations, trip_features, trip_profile
+from tripscope.operators.summary import centred_mean, trip_durations, trip_features, trip_profile
 from tripscope.plans.common import labels, readings, scores
 from tripscope.schema import KEY, PROFILE18, SENSOR_COLUMNS, TRIP17
 from tripscope.session import stored
@@ -84,7 +84,7 @@ def profile_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_trip_profiles(enriched: DataFrame) -> DataFrame:
     """Mean, max and sample std of the 18 profile signals per trip, in one aggregate."""
-    fns = {"mean": F.avg, "max": F.max, "std": F.stddev_samp}
+    fns = {"mean": centred_mean, "max": F.max, "std": F.stddev_samp}
     aggs = [fns[s](c).alias(f"{s}__{c}") for s in STATS for c in PROFILE18]
     out = enriched.groupBy(KEY).agg(*aggs)
     return out.select(KEY, *[nan_to_null(f"{s}__{c}").alias(f"{s}__{c}") for s in STATS for c in PROFILE18])

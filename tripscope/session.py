@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -60,13 +62,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "tripscope", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+_TEMPORARY: list[str] = []
+
+
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """A new path under the shared folder for a table that only this process needs; deleted when it ends."""
+    if not _TEMPORARY:
+        atexit.register(_delete_temporary, spark._jvm)
+    _TEMPORARY.append(scratch_path(spark, name))
+    return _TEMPORARY[-1]
+
+
+def _delete_temporary(jvm) -> None:
+    try:
+        for path in map(jvm.org.apache.hadoop.fs.Path, _TEMPORARY):
+            path.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(path, True)
+    except (Py4JError, OSError):  # Spark ended first; the folder's owner has to clear it
+        pass
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back.
 
     Later plans read it instead of computing it again, know its size when they choose a join, and can split
     a skewed join with it, which they can't when one side is an aggregate on the join key.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = temporary_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
