@@ -16,7 +16,7 @@ LONG_TEXT, FITTING = 40, 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject texts in no language: null, without letters, or long and unlike all languages; fill in missing languages."""
-    found = language.identify(docs, language.learn(docs))
+    found = language.identify(docs, language.learn(docs), carry=True)
     fits = (F.col("lang_pred") != language.UNDETERMINED) & ((F.col("score") >= FITTING) | (F.length("row.text") < LONG_TEXT))
     return found.where(fits).select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -22,7 +22,7 @@ def test_odd_texts(spark):
     assert sorted(learnt.languages) == ["aa", "bb"]
     texts = {1: None, 2: "", 3: "12 $$\n", 4: "Katu MARO", 5: "zwerf " * 400_000, 6: "漢字", 7: "z", 8: "é" * 9}
     asked = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] + [(None, "blucht schring", "x")], "doc_id long, text string, score string")
-    got = {r.id: r for r in language.identify(asked, learnt).collect()}
+    got = {r.id: r for r in language.identify(asked, learnt, carry=True).collect()}
     assert [got[i].lang_pred for i in (1, 2, 3, 4, 5, None)] == ["und", "und", "und", "aa", "bb", "bb"]
     assert all(got[i].lang_pred in ("aa", "bb") for i in (6, 7, 8)) and got[4].row.score == "x"
     none = language.learn(spark.createDataFrame([], frame.schema))

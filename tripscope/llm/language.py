@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tripscope.llm import texts
+from tripscope.session import stored
 
 UNDETERMINED = "und"
-#: Labelled documents per language that the filters learn from, and n-grams that each language puts in them.
+#: Labelled documents per language, about, that the filters learn from, and n-grams that each language puts in them.
 SAMPLE_PER_LANGUAGE = 2000
 GRAMS_PER_LANGUAGE = 6000
 CELLS = 1 << 18
@@ -60,14 +61,13 @@ def _grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE_PER_LANGUAGE, grams: int = GRAMS_PER_LANGUAGE) -> LanguageFilter:
-    """Fit the filters on at most ``sample`` labelled texts per language, chosen by a hash of their id.
+    """Fit the filters on about ``sample`` labelled texts per language, or all if there are fewer, by a hash of their id.
 
     Rows with a null text or language teach nothing. Only ``grams`` n-grams per language reach the driver.
     """
-    rows = texts.documents(labelled, id_col, text_col, F.col(lang_col).cast("string").alias("lang")).where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy("key", "id")
-    keys = rows.select("id", "lang", F.xxhash64("id").alias("key")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= sample)
-    chosen = rows.join(keys.select("id", "lang").distinct(), ["id", "lang"], "left_semi")
+    rows = texts.documents(labelled, id_col, text_col, F.col(lang_col).cast("string").alias("lang")).where("lang is not null")
+    shares = stored(rows.groupBy("lang").agg((F.lit(sample) / F.count("*")).alias("share")), "language-shares")
+    chosen = rows.join(shares, "lang").where((F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)) & F.col("text").isNotNull())
 
     def count(batch: pa.RecordBatch) -> dict:
         langs = np.array(batch.column("lang").to_pylist(), object)
@@ -111,8 +111,8 @@ def _popcounts(data: np.ndarray, at: np.ndarray, found: LanguageFilter) -> tuple
     return hits, total
 
 
-def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The language of each whole text: ``id``, ``lang_pred``, ``score`` and ``row``, the input row.
+def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+    """The language of each whole text: ``id``, ``lang_pred``, ``score`` and, if asked to carry it, the input ``row``.
 
     The score is the share of the text's n-grams that fit the language.
 
@@ -122,7 +122,8 @@ def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", t
     """
     shared = frame.sparkSession.sparkContext.broadcast(learnt)
     chance = learnt.by_chance
-    kept = lambda batch: {c: batch.column(c) for c in ("id", "row")}
+    sent = ["id", "text", "rest"] if carry else ["id"]
+    kept = lambda batch: {c: batch.column(c) for c in sent}
 
     def work(batch: pa.RecordBatch) -> dict:
         found = shared.value
@@ -141,9 +142,15 @@ def identify(frame: DataFrame, learnt: LanguageFilter, id_col: str = "doc_id", t
         names = [found.languages[i] if ok else UNDETERMINED for i, ok in zip(best, known)]
         return kept(batch) | {"lang_pred": names, "score": np.where(known, score, 0.0)}
 
-    rows = texts.documents(frame, id_col, text_col, F.struct("*").alias("row"))
-    schema = StructType([rows.schema["id"], *StructType.fromDDL("lang_pred string, score double"), rows.schema["row"]])
-    return texts.per_slice(rows, work, schema)
+    others = [c for c in frame.columns if c != text_col]
+    rest = [F.struct(F.lit(0).alias("none"), *others).alias("rest")] if carry else []
+    rows = texts.documents(frame, id_col, text_col, *rest)
+    schema = StructType([*(rows.schema[c] for c in sent), *StructType.fromDDL("lang_pred string, score double")])
+    found = texts.per_slice(rows, work, schema)
+    if not carry:
+        return found
+    row = F.struct(*((F.col("text") if c == text_col else F.col("rest")[c]).alias(c) for c in frame.columns))
+    return found.select("id", "lang_pred", "score", row.alias("row"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
