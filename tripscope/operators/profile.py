@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.expr import INF, finite_or_zero
 from tripscope.operators.ranking import interpolated_quantiles
 from tripscope.schema import KEY
-from tripscope.session import stored
+from tripscope.session import ship_package, stored
 
 MAX_BINS = 50
 
@@ -188,6 +188,7 @@ def correlation_matrix(table: DataFrame, variables: Sequence[str], by: str | Non
     finite = stored(table.select(*keys, *values), "correlated")
     means = finite.groupBy(*keys).agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in variables]).collect()
     shifts = {row[by] if by else None: [row[c] for c in variables] for row in means}
+    ship_package(table.sparkSession)
     sums = ["n", "x", "y", "xx", "yy", "xy"]
     kind = f"{by} {dict(finite.dtypes)[by]}, " if by else ""
     schema = kind + "a int, b int, " + ", ".join(f"{c} double" for c in [*sums, "low_x", "high_x", "low_y", "high_y"])
