@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import texts
 from tripscope.llm.components import components
-from tripscope.session import ensure_checkpoint_dir
+from tripscope.session import ensure_checkpoint_dir, ship_package
 
 BITS = 64
 _SEED = 42
@@ -88,6 +88,7 @@ def close_pairs(prints: DataFrame, distance: int = 3) -> DataFrame:
                 at = np.repeat(np.arange(len(values)), times)
                 yield pa.RecordBatch.from_pydict({"band": np.full(len(at), band, np.int32), "anchor": anchor.view(np.int64), "print": values[at].view(np.int64), "home": anchor == home[at]})
 
+    ship_package(prints.sparkSession)
     met = prints.select("print").mapInArrow(meet, "band int, anchor long, print long, home boolean")
     home = met.where("home").select("band", "anchor", F.col("print").alias("a"))
     other = met.select("band", "anchor", F.col("print").alias("b"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripscope.session import ship_package
+
 #: Text bytes that one slice holds at most, unless a single text is longer.
 SLICE_BYTES = 4 << 20
 
@@ -52,6 +54,7 @@ def column(values: object, kind: pa.DataType) -> pa.Array:
 
 def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], schema: str | StructType, size: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work``, which returns the columns of ``schema`` for one slice of rows, to every row."""
+    ship_package(frame.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
