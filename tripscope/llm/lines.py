@@ -62,9 +62,9 @@ def remove_earlier_lines(frame: DataFrame, id_col: str = "doc_id", text_col: str
 
     A run is later if the same lines also start in a row of smaller id, or further up in the same text. Lines
     end at newlines and are compared whole. A run counts if it has ``min_chars`` characters; of those that start
-    at a line, and of those that end there, the shortest of 1, 2, 4, ... lines is taken. A null text stays null and has no lines; rows
-    of equal id don't affect each other; a null id counts as larger than all others. Input columns stay, but
-    ones named ``n_lines`` or ``n_removed`` are replaced.
+    at a line, and of those that end there, the shortest of 1, 2, 4, ... lines is taken. A null text stays null and
+    has no lines; rows of equal id don't affect each other; a null id counts as larger than all others. Input
+    columns stay, but ones named ``n_lines`` or ``n_removed`` are replaced.
     """
     ensure_checkpoint_dir(frame.sparkSession)
     runs = line_runs(frame, id_col, text_col, min_chars, rounds)
