@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripscope.llm import texts
-from tripscope.session import scratch_path
+from tripscope.session import ship_package, temporary_path
 
 #: Text bytes in a block, unless one text is longer, and text bytes whose keys one comparing task gets.
 BLOCK_BYTES = 1 << 20
@@ -46,6 +46,7 @@ class Block:
 def pack(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Store all rows as blocks, laid out by block number so that later joins on it don't move the texts."""
     spark = frame.sparkSession
+    ship_package(spark)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
@@ -58,7 +59,7 @@ def pack(frame: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     name, n = f"blocks_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
     made = texts.documents(frame, id_col, text_col).mapInArrow(make, "block long, size long, ids binary, sizes binary, packed binary")
-    made.repartition(n, "block").write.bucketBy(n, "block").option("path", scratch_path(spark, "blocks")).saveAsTable(name)
+    made.repartition(n, "block").write.bucketBy(n, "block").option("path", temporary_path(spark, "blocks")).saveAsTable(name)
     return spark.table(name)
 
 
@@ -86,12 +87,12 @@ def map_blocks(blocks: DataFrame, work: Callable[..., Iterator[dict]], schema: s
 
 
 class Reply:
-    """The keys of a block that other blocks have too, with the smallest value any block gave for each."""
+    """The keys of a block that other blocks have too, with the smallest value any block gave for each, if sent."""
 
     def __init__(self, keys: list[bytes] | None, values: list[bytes] | None) -> None:
         found, smallest = np.frombuffer(b"".join(keys or []), np.uint64), np.frombuffer(b"".join(values or []), np.int64)
         order = np.argsort(found)
-        self.keys, self.values = found[order], smallest[order]
+        self.keys, self.values = found[order], smallest[order] if len(smallest) else np.zeros(len(found), np.int64)
 
     def smallest(self, keys: np.ndarray, otherwise: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """Whether other blocks have each key, and its smallest value, or ``otherwise`` if they don't."""
@@ -123,8 +124,11 @@ def deal(block: Block, keys: np.ndarray, values: np.ndarray, part: np.ndarray) -
         }
 
 
-def shared_keys(dealt: DataFrame, parts: int) -> DataFrame:
-    """For each block, those of its keys that another block has too, and each one's smallest value."""
+def shared_keys(dealt: DataFrame, parts: int, smaller: bool = False) -> DataFrame:
+    """For each block, those of its keys that another block has too, and each one's smallest value.
+
+    With ``smaller``, only the keys for which another block has a smaller value, without the values.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, keys, values, sizes = [], [], [], []
@@ -144,13 +148,13 @@ def shared_keys(dealt: DataFrame, parts: int) -> DataFrame:
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         count = np.diff(np.append(starts, len(key)))
         smallest = np.repeat(np.minimum.reduceat(value, starts), count)
-        many = np.repeat(count > 1, count)
+        many = smallest < value if smaller else np.repeat(count > 1, count)
         key, smallest, owner = key[many], smallest[many], owner[many]
         order = np.argsort(owner, kind="stable")
         key, smallest, owner = key[order], smallest[order], owner[order]
         for i in np.split(np.arange(len(owner)), np.flatnonzero(np.diff(owner)) + 1):
             if len(i):
-                yield pa.RecordBatch.from_pydict({"block": [int(numbers[owner[i[0]]])], "keys": [key[i].tobytes()], "values": [smallest[i].tobytes()]})
+                yield pa.RecordBatch.from_pydict({"block": [int(numbers[owner[i[0]]])], "keys": [key[i].tobytes()], "values": [b"" if smaller else smallest[i].tobytes()]})
 
     return dealt.repartitionById(parts, "part").mapInArrow(compare, "block long, keys binary, values binary")
 

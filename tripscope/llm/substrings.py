@@ -106,8 +106,8 @@ def remove_earlier_passages(frame: DataFrame, id_col: str = "doc_id", text_col:
 
     def witnesses(block: b.Block) -> Iterator[dict]:
         names, first = _words(block)
-        starts, keys = _witnesses(names, first, length)
-        yield from b.deal(block, keys, owners(block, first, starts), part_of(keys))
+        _, keys = _witnesses(names, first, length)
+        yield from b.deal(block, keys, np.full(len(keys), block.number), part_of(keys))
 
     def likely(block: b.Block, reply: b.Reply) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         names, first = _words(block)
@@ -126,8 +126,7 @@ def remove_earlier_passages(frame: DataFrame, id_col: str = "doc_id", text_col:
         new[1:] = keys[order][1:] != keys[order][:-1]
         smallest = np.empty_like(ids)
         smallest[order] = ids[order][new][np.cumsum(new) - 1] if len(keys) else ids
-        smallest = np.minimum(smallest, second.smallest(keys, b.NO_ID)[1])
-        later = starts[smallest < ids]
+        later = starts[(smallest < ids) | second.smallest(keys, 0)[0]]
         kept = ~b.covered(later, later + length, int(first[-1]))
         words = (block.data[i:j].tobytes().split() for i, j in zip(block.at, block.at[1:]))
         yield {
@@ -138,7 +137,7 @@ def remove_earlier_passages(frame: DataFrame, id_col: str = "doc_id", text_col:
         }
 
     first = b.shared_keys(b.map_blocks(packed, witnesses, b.KEYS), parts).checkpoint()
-    second = b.shared_keys(b.map_blocks(packed, passages, b.KEYS, first), parts)
+    second = b.shared_keys(b.map_blocks(packed, passages, b.KEYS, first), parts, smaller=True)
     return b.map_blocks(packed, cut, "id long, n_words long, n_removed long, kept string", first, second)
 
 
