@@ -43,5 +43,8 @@ def test_lexicon_holds_exactly_its_words(tmp_path, seed):
     path.write_bytes(compile_lexicon(entries))
     found = Lexicon(str(path))
     asked = [*entries, *(word() for _ in range(300))]
-    for w, rank in zip(asked, found.ranks(asked)):
-        assert (found.ids(rank) if rank >= 0 else None) == entries.get(w)
+    ranks = found.ranks(asked)
+    assert [r >= 0 for r in ranks] == [w in entries for w in asked]
+    sizes, ids = found.encodings(ranks[ranks >= 0])
+    known = [entries[w] for w in asked if w in entries]
+    assert sizes.tolist() == list(map(len, known)) and ids.tolist() == [i for x in known for i in x]

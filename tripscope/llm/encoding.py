@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripscope.llm import texts
 from tripscope.llm.lexicon import Lexicon, compile_lexicon
-from tripscope.session import scratch_path
+from tripscope.session import scratch_path, ship_package
 
 #: Words that the lexicon holds at most; it is tens of MB at this size.
 LEXICON_WORDS = 200_000
@@ -34,6 +34,9 @@ _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How normalised text falls into words.
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_BLANK}\p{{L}}\p{{N}}]+")
 
+#: White space for str.split() but not for the vocabulary.
+_CONTROLS = regex.compile(r"[\x1c-\x1f]")
+
 
 def _byte_letters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary."""
@@ -58,12 +61,12 @@ class Vocabulary:
         self._cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def words(self, text: str) -> list[str]:
-        """The normalised words of a text; special tokens stay whole."""
+        """The normalised text in pieces between white space; a blank marks special tokens."""
         if self._cut is None or not self._cut.search(text):
             return self._plain(text)
         found, read = [], 0
         for m in self._cut.finditer(text):
-            found += [*self._plain(text[read : m.start()]), m[0]]
+            found += [*self._plain(text[read : m.start()]), f" {m[0]}"]
             read = m.end()
         return found + self._plain(text[read:])
 
@@ -71,12 +74,17 @@ class Vocabulary:
     def _plain(text: str) -> list[str]:
         if not text.isascii():
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # lower() would end some words with ς
-        return WORDS.findall(text.lower())
+        text = text.lower()
+        return WORDS.findall(text) if _CONTROLS.search(text) else text.split()
+
+    def encode(self, piece: str) -> list[int]:
+        """The ids of a piece, which may be several words, such as one with its comma."""
+        if piece[0] == " ":
+            return [self.special[piece[1:]]]
+        return [i for word in WORDS.findall(piece) for i in self.merge(word)]
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word: join the pair of lowest rank, leftmost first, until none is left."""
-        if word in self.special:
-            return [self.special[word]]
         if (known := self._merged.get(word)) is not None:
             return known
         parts = [self._letters[b] for b in word.encode()]
@@ -114,6 +122,7 @@ def _lexicon(name: str) -> Lexicon:
 
 def word_counts(frame: DataFrame, content: str) -> DataFrame:
     """How often each word occurs in the column ``text``; tasks count ahead of the exchange."""
+    ship_package(frame.sparkSession)
     shared = frame.sparkSession.sparkContext.broadcast(content)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +144,8 @@ def ship_lexicon(frame: DataFrame, content: str, words: int = LEXICON_WORDS) ->
     spark = frame.sparkSession
     counts = word_counts(frame, content).where("n > 1")
     frequent = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).select("word").toLocalIterator()]
-    merge = Vocabulary(content).merge
-    data = compile_lexicon({w.encode(): merge(w) for w in frequent}) if frequent else b""
+    ids = Vocabulary(content).encode
+    data = compile_lexicon({w.encode(): ids(w) for w in frequent}) if frequent else b""
     if not data:
         return ""
     name = f"lexicon-{uuid.uuid4().hex}"
@@ -167,11 +176,15 @@ def encode(frame: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
         split = [vocabulary.words(t or "") for t in batch.column("text").to_pylist()]
         distinct = list({w for words in split for w in words})
         ranks = lexicon.ranks([w.encode() for w in distinct])
-        ids = [lexicon.ids(r) if r >= 0 else vocabulary.merge(w) for w, r in zip(distinct, ranks.tolist())]
+        order = np.argsort(ranks < 0, kind="stable")  # words of the lexicon first
+        known = int((ranks >= 0).sum())
+        distinct = [distinct[i] for i in order.tolist()]
         number = dict(zip(distinct, range(len(distinct))))
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        merged = [vocabulary.encode(w) for w in distinct[known:]]
+        size, flat = lexicon.encodings(ranks[order[:known]])
+        size = np.concatenate([size, np.fromiter(map(len, merged), np.int64, len(merged))])
+        flat = np.concatenate([flat, np.fromiter((i for x in merged for i in x), np.int64)]).astype(np.int32)
         first = np.cumsum(size) - size
-        flat = np.fromiter((i for x in ids for i in x), np.int32, int(size.sum()))
         at = np.fromiter((number[w] for words in split for w in words), np.int64, sum(map(len, split)))
         ends = np.concatenate([[0], np.cumsum(size[at])])
         tokens = flat[np.repeat(first[at] - ends[:-1], size[at]) + np.arange(ends[-1])] if len(at) else flat

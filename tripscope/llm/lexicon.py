@@ -43,8 +43,12 @@ class Lexicon:
             step += 1
         return rank
 
-    def ids(self, rank: int) -> list[int]:
-        return self._ids[self._at[rank] : self._at[rank + 1]].tolist()
+    def encodings(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids the word of each rank has, and the ids of all of them in a row."""
+        if not len(ranks):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        starts, size = self._at[ranks], self._at[ranks + 1] - self._at[ranks]
+        return size, self._ids[np.repeat(starts - (np.cumsum(size) - size), size) + np.arange(size.sum())]
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
