@@ -20,6 +20,17 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert text("<ul><li>a<li>b</ul><table><tr><td>c</td><td>d</td></tr></table>") == "a\nb\nc\nd"
 
 
+def test_names_that_only_mention_other_parts_keep_their_text():
+    assert text('<article class="post category-social"><h2 id="related-work">Related work</h2><p>a</p></article>') == "Related work\na"
+    assert text('<main class="has-sidebar">a<div class="share-buttons">b</div><div class="sidebar"><h3>c</h3></div></main>') == "a"
+    assert text('<div id="page" class="with-sidebar"><p>a</p></div><article class="social">b</article>') == "b"
+    assert text('<div id="page" class="with-sidebar"><p>a</p></div>') == "a"
+    assert text('<div class="banner"><h1>a</h1>b</div><section id="comments"><h2>Comments</h2>in a language</section>') == "a\nb\nComments\nin a language"
+    assert text('<form id="page"><main>a<div class="comments-area"><h2>b</h2><article class="comment-body">c</article></div></main></form>') == "a"
+    assert text('<article data-title="the hidden class=ad cost">a<pre>x = 1 <span class="token comment"># b</span><button>Copy</button></pre></article>') == "a\nx = 1 # b"
+    assert text('<p>a</p><p hidden>b</p><p style="display: none">c</p>') == "a"
+
+
 def test_elements_shared_by_many_pages_of_a_host_go(spark):
     page = lambda i: f"<div>Our site since 1999</div><div><p>Story {i} " + "word " * 30 + f"</p></div><div>box {i % 2}</div>"
     rows = [(i, f"https://Site.example/{i}", page(i), "x") for i in range(12)] + [(50, "http://other.example", page(50), "x")]

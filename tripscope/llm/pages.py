@@ -27,20 +27,36 @@ _TAG = re.compile(
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_MARKS = re.compile(r"""(?:^|\s)(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+_HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 #: Containers that a site may repeat, elements that never hold main text, and those that do.
 _CONTAINERS = set("div section ul ol dl table aside header footer nav form figure".split())
 _DROPPED = set("nav footer aside form button dialog menu".split())
 _MAIN = {"main", "article"}
-#: Words in an element's class, id or role that mark it as something else than main text.
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_CODE = {"pre", "code"}
+#: Words that mark an element as something else than main text if its class, id, role or label has no others than
+#: these and general ones: "share-buttons" does, "has-sidebar" and "related-work" don't.
 _NAMED = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe signup "
     "comment comments disqus replies respond menu nav navbar navigation breadcrumb breadcrumbs pagination pager sidebar complementary contentinfo footer masthead toolbar widget "
     "related recommended share sharing social search login".split()
 )
+_GENERAL = set("area articles bar block body box button buttons container form item items links list posts section wrap wrapper".split())
+_REMARKS = set("comment comments replies respond".split())
+
+
+def _attributes(marks: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(marks)}
+
+
+def _named(attributes: dict[str, str], kinds: tuple[str, ...], wanted: set[str] = _NAMED) -> bool:
+    """Whether a class or another whole name consists of wanted and general words."""
+    names = [n for k in kinds if k in attributes for n in (attributes[k].split() if k == "class" else [attributes[k]])]
+    found = [{w for w in re.split(r"[\W\d_]+", n.lower()) if w} for n in names]
+    return any(words & wanted and words <= wanted | _GENERAL for words in found)
 
 
 class Page:
@@ -49,6 +65,8 @@ class Page:
     def __init__(self, html: str) -> None:
         self.html = html
         self.names, self.parents, self.starts, self.ends, self.marks = [""], [-1], [0], [len(html)], [""]
+        self.main = [False]  # whether an element is a main part or article, or in one
+        self.held: list[set[str]] = [set()]  # which of main, article and headings are in an element
         self.pieces: list[tuple[int, str | None]] = []  # None parts blocks
         stack, read = [0], 0
         for m in _TAG.finditer(html):
@@ -78,6 +96,12 @@ class Page:
                     for i in stack[at:]:
                         self.ends[i] = m.start()
                     del stack[at:]
+            main = name in _MAIN and not (name == "article" and _named(_attributes(m["more"]), ("class",), _REMARKS))  # comments can be articles
+            if main or name in _HEADINGS:
+                for i in stack:
+                    self.held[i].add(name)
+            self.main.append(main or self.main[stack[-1]])
+            self.held.append({name} if main or name in _HEADINGS else set())
             self.names.append(name)
             self.parents.append(stack[-1])
             self.starts.append(m.start())
@@ -95,31 +119,40 @@ class Page:
                 found[i] = xxhash.xxh64_intdigest(self.html[self.starts[i] : self.ends[i]].encode("utf-8", "replace")) - (1 << 63)
         return found
 
-    def _other(self, i: int, inside: bool) -> bool:
-        name, marks = self.names[i], self.marks[i]
-        if name in _DROPPED or name == "header" and not inside:
+    def _other(self, i: int, code: bool) -> bool:
+        """Whether an element is no main text by its kind or naming.
+
+        Names don't count for elements that are or hold a main part, an article or a page's title, nor for
+        headings and parts of code, whose comments are named. Sections often take their id from their heading,
+        so an id doesn't count if there is one.
+        """
+        name, marks, held = self.names[i], self.marks[i], self.held[i]
+        core = bool(held & {*_MAIN, "h1"})
+        if name in _DROPPED and not (name == "form" and core) or name == "header" and not self.main[i]:
             return True
         if not marks or name in ("html", "body"):
             return False
-        words = {w for m in _MARKS.findall(marks) for w in re.split(r"[^a-z]+", m.lower())}
-        return bool(words & _NAMED) or bool(_HIDDEN.search(marks))
+        found = _attributes(marks)
+        if "hidden" in found or _HIDDEN.search(found.get("style", "")):
+            return True
+        return not (core or code or name in _HEADINGS) and _named(found, ("class", "role", "aria-label") if held else ("class", "role", "aria-label", "id"))
 
     def text(self, template: set[int]) -> str:
         """The main text: white space in a block is one blank, blocks are lines."""
         shared = {i for i, h in self.containers().items() if h in template} if template else set()
-        inside, gone = [False], [False]
+        gone, code = [False], [False]
         for i in range(1, len(self.names)):
             p = self.parents[i]
-            inside.append(inside[p] or self.names[i] in _MAIN)
-            gone.append(gone[p] or i in shared or self._other(i, inside[p]))
-        focused = any(a and not g for a, g in zip(inside, gone))
+            code.append(code[p] or self.names[i] in _CODE)
+            gone.append(gone[p] or i in shared or self._other(i, code[p]))
+        focused = any(a and not g for a, g in zip(self.main, gone))
         blocks, block = [], []
         for i, piece in [*self.pieces, (0, None)]:
             if piece is None:
                 if words := unescape("".join(block)).split():
                     blocks.append(" ".join(words))
                 block = []
-            elif not gone[i] and (inside[i] or not focused):
+            elif not gone[i] and (self.main[i] or not focused):
                 block.append(piece)
         return "\n".join(blocks)
 
