@@ -44,6 +44,17 @@ def test_elements_shared_by_many_pages_of_a_host_go(spark):
     assert pages.main_text(spark.createDataFrame([], frame.schema)).count() == 0
 
 
+def test_copies_of_an_article_keep_their_parts(spark):
+    shared = "<ul><li>first point</li><li>second point</li></ul>"
+    marked = lambda i: f"<div>Menu</div><article>{shared}<p>Story {i} " + "word " * 30 + "</p></article>"
+    plain = lambda i: f"<div>Menu</div>{shared if i < 12 else ''}<p>Story {i} " + "word " * 30 + "</p>"
+    rows = [(i, "http://a.example", marked(i)) for i in range(12)] + [(100 + i, "http://b.example", plain(i)) for i in range(300)]
+    got = {r.id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        assert got[i] == got[100 + i] == f"first point\nsecond point\nStory {i} " + " ".join(["word"] * 30)
+    assert got[399].startswith("Story 299")
+
+
 def test_articles_of_stored_pages_are_whole(spark, sf001):
     frame = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     html = {r.page_id: r.html for r in frame.collect()}

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tripscope.llm import texts
 from tripscope.session import stored
 
-#: Pages of a host that must share an element before it counts as template.
+#: Pages of a host, and their share of all its pages, that must have an element before it counts as template.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.05
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|iframe|title|textarea|select|svg|math|object|video|audio)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -112,10 +113,13 @@ class Page:
             self.pieces.append((stack[-1], html[read:]))
 
     def containers(self) -> dict[int, int]:
-        """Elements that may be template, with a hash of all they hold; none that holds over half of the page."""
+        """Elements that may be template, with a hash of all they hold.
+
+        None is in a main part or article, holds one, or holds over half of the page.
+        """
         found = {}
         for i, name in enumerate(self.names):
-            if name in _CONTAINERS and 2 * (self.ends[i] - self.starts[i]) <= len(self.html):
+            if name in _CONTAINERS and not self.main[i] and not self.held[i] & _MAIN and 2 * (self.ends[i] - self.starts[i]) <= len(self.html):
                 found[i] = xxhash.xxh64_intdigest(self.html[self.starts[i] : self.ends[i]].encode("utf-8", "replace")) - (1 << 63)
         return found
 
@@ -161,23 +165,26 @@ def _host(url: str) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
-def main_text(frame: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", pages: int = TEMPLATE_PAGES) -> DataFrame:
+def main_text(frame: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", pages: int = TEMPLATE_PAGES, share: float = TEMPLATE_SHARE) -> DataFrame:
     """``id``, ``url`` and ``text``, the main text of each page, which is empty if there is none.
 
-    If a page marks its main part or article, only that counts. An element that holds over half of a page is
-    never template, so copies of an article on one site keep their text. Null html counts as empty; pages
-    without a host form one site; repeated rows each give a row; other columns are not carried.
+    If a page marks its main part or article, only that counts, and all of it, however many copies the site has.
+    On other pages an element is template if at least ``pages`` pages of the host and the share ``share`` of them
+    have it, unless it holds over half of the page. Null html counts as empty; pages without a host form one site;
+    repeated rows each give a row; other columns are not carried.
     """
     rows = frame.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string").alias("text"))
     keyed = rows.select("id", "url", "text", F.xxhash64("id", "url", "text").alias("page"), _host("url").alias("host"))
 
     def hashes(batch: pa.RecordBatch) -> dict:
-        found = [sorted(set(Page(t or "").containers().values())) for t in batch.column("text").to_pylist()]
+        found = [[None, *sorted(set(Page(t or "").containers().values()))] for t in batch.column("text").to_pylist()]
         return {"page": batch.column("page"), "host": batch.column("host"), "parts": found}
 
     parts = texts.per_slice(keyed.select("page", "host", "text"), hashes, "page long, host string, parts array<long>").select("page", "host", F.explode("parts").alias("part"))
     held = stored(parts.distinct(), "page-parts")
-    template = stored(held.groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= pages).select("host", "part"), "templates")
+    sizes = held.where("part is null").groupBy("host").agg(F.count("*").alias("all"))  # each page has one null part
+    common = held.where("part is not null").groupBy("host", "part").agg(F.count("*").alias("pages")).where(F.col("pages") >= pages)
+    template = stored(common.join(sizes, "host").where(F.col("pages") >= F.col("all") * share).select("host", "part"), "templates")
     own = stored(held.join(template, ["host", "part"]).groupBy("page").agg(F.collect_list("part").alias("template")), "page-templates")
 
     def extract(batch: pa.RecordBatch) -> dict:
