@@ -31,6 +31,19 @@ def test_names_that_only_mention_other_parts_keep_their_text():
     assert text('<p>a</p><p hidden>b</p><p style="display: none">c</p>') == "a"
 
 
+def test_text_after_elements_without_an_end_tag_stays():
+    assert text('<p>a <svg class="icon"/> b</p><p>c</p>') == text('<p>a <math/> b</p><p>c</p>') == "a b\nc"
+    assert text("<video-player src=x></video-player><p>a</p><select-box>b</select-box><p>c</p>") == "a\nb\nc"
+    assert text("<p>a</p><video src=x><p>b</p><object data=y><p>c</p>") == "a\nb\nc"
+    assert text("<p>a <svg><title/><path d='M0'/><style/><g><text>x</text></g><svg></svg>y</svg> b</p><!--><p>c</p>") == "a b\nc"
+    assert text("<p>a <select><option>x<option>y</select> b <video>x<p>y</p></video>c</p>") == "a b c"
+
+
+def test_formulas_are_text():
+    formula = "<math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation encoding='tex'>x=2</annotation></math>"
+    assert text(f"<article><p>Let {formula} hold.</p></article>") == "Let x=2 hold."
+
+
 def test_elements_shared_by_many_pages_of_a_host_go(spark):
     page = lambda i: f"<div>Our site since 1999</div><div><p>Story {i} " + "word " * 30 + f"</p></div><div>box {i % 2}</div>"
     rows = [(i, f"https://Site.example/{i}", page(i), "x") for i in range(12)] + [(50, "http://other.example", page(50), "x")]

@@ -22,19 +22,22 @@ from tripscope.session import stored
 TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.05
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|title|textarea|select|svg|math|object|video|audio)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<more>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Elements that are skipped up to their end tag, and those that stand in a line of text, with all they hold.
+_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in "script style template noscript iframe title textarea".split()}
+_EMBEDDED = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in "svg math select object video audio".split()}
+_DRAWN = {"svg", "math"}
 _ATTRIBUTE = re.compile(r"""([^\s=/"'<>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 _HIDDEN = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 #: Containers that a site may repeat, elements that never hold main text, and those that do.
 _CONTAINERS = set("div section ul ol dl table aside header footer nav form figure".split())
-_DROPPED = set("nav footer aside form button dialog menu".split())
+_DROPPED = set("nav footer aside form button dialog menu svg select object video audio annotation annotation-xml".split())
 _MAIN = {"main", "article"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CODE = {"pre", "code"}
@@ -69,20 +72,35 @@ class Page:
         self.main = [False]  # whether an element is a main part or article, or in one
         self.held: list[set[str]] = [set()]  # which of main, article and headings are in an element
         self.pieces: list[tuple[int, str | None]] = []  # None parts blocks
+        within = [""]  # the outermost embedded element that an element is or is in
+        closed: dict[str, int] = {}  # where the last end tag of an embedded element is
         stack, read = [0], 0
-        for m in _TAG.finditer(html):
+        while m := _TAG.search(html, read):
             if m.start() > read:
                 self.pieces.append((stack[-1], html[read : m.start()]))
             read = m.end()
             if m["name"] is None:
                 continue
             name = m["name"].lower()
+            outer = within[stack[-1]]
+            empty = m["more"].endswith("/") and (name in _DRAWN or outer in _DRAWN)
+            if name in _RAW and not m["end"]:
+                if not empty:
+                    end = _RAW[name].search(html, read)
+                    read = end.end() if end else len(html)
+                continue
+            inline = name in _INLINE or name in _EMBEDDED or bool(outer)
             if name == "br":
                 self.pieces.append((stack[-1], " "))
-            elif name not in _INLINE:
+            elif not inline:
                 self.pieces.append((stack[-1], None))
-            if name in _VOID:
+            if name in _VOID or empty:
                 continue
+            if name in _EMBEDDED and not m["end"]:
+                if name not in closed:
+                    closed[name] = max((e.start() for e in _EMBEDDED[name].finditer(html)), default=-1)
+                if closed[name] < read:  # never closed
+                    continue
             if m["end"]:
                 if name in (self.names[i] for i in stack[1:]):
                     while True:
@@ -91,7 +109,7 @@ class Page:
                         if self.names[last] == name:
                             break
                 continue
-            if name not in _INLINE and "p" in (open_p := [self.names[i] for i in stack]):
+            if not inline and "p" in (open_p := [self.names[i] for i in stack]):
                 at = len(open_p) - 1 - open_p[::-1].index("p")
                 if not any(self.names[i] in _CONTAINERS | _MAIN for i in stack[at:]):  # a block ends an open paragraph
                     for i in stack[at:]:
@@ -103,6 +121,7 @@ class Page:
                     self.held[i].add(name)
             self.main.append(main or self.main[stack[-1]])
             self.held.append({name} if main or name in _HEADINGS else set())
+            within.append(outer or (name if name in _EMBEDDED else ""))
             self.names.append(name)
             self.parents.append(stack[-1])
             self.starts.append(m.start())
