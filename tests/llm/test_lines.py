@@ -6,20 +6,14 @@ from tripscope.llm import lines
 
 
 def brute_force(rows, min_chars):
-    """Lines left of each (id, text), by comparing runs of lines as strings."""
-    first, runs = {}, []
+    """Lines left of each (id, text), by comparing all runs of lines with enough characters as strings."""
+    seen, gone = set(), set()
     for i, text in sorted(rows, key=lambda r: r[0]):
         split = [] if text is None else text.split("\n")
-        for line in range(len(split)):
-            for back in (0, 1):  # runs that start at the line, runs that end there
-                for n in (1, 2, 4, 8, 16, 32, 64):
-                    at = line - back * (n - 1)
-                    run = tuple(split[max(at, 0) : at + n])
-                    if len(run) == n and sum(map(len, run)) >= min_chars:
-                        first[run] = min(first.get(run, (i, at)), (i, at))
-                        runs.append((i, at, run))
-                        break
-    gone = {(i, at + k) for i, at, run in runs if first[run] < (i, at) for k in range(len(run))}
+        for at in range(len(split)):
+            runs = [tuple(split[at:end]) for end in range(at + 1, len(split) + 1) if sum(map(len, split[at:end])) >= min_chars]
+            gone |= {(i, at + k) for k in range(max((len(run) for run in runs if run in seen), default=0))}
+            seen.update(runs)
     return {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in rows}
 
 
@@ -39,6 +33,15 @@ def test_left_lines_equal_brute_force(spark, seed):
     assert all(r.n_lines == (0 if t is None else t.count("\n") + 1) for r in got for i, t in rows if i == r.doc_id)
 
 
+def test_runs_of_any_number_of_short_lines_go(spark):
+    verse = "fifteen letters\nand as many now\nin three lines."
+    sparse = "twenty characters :(" + "\n" * 300 + "and twenty more of it"
+    texts = [f"a\n{verse}\nb\n{sparse}", f"c\n{verse}\nd", f"e\n{sparse}\nf", "in three lines.\nand as many now"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.remove_earlier_lines(frame).collect()}
+    assert got == {0: texts[0], 1: "c\nd", 2: "e\nf", 3: texts[3]}
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     schema, text = "doc_id long, text string", "a long line that is certainly a copy of another one"
     assert lines.remove_earlier_lines(spark.createDataFrame([], schema)).count() == 0

@@ -1,8 +1,9 @@
 """Removal of runs of lines that occurred before in a corpus, by prefix doubling over line names.
 
 Every line gets a name from its content. Doubling rounds turn the names of the 1, 2, 4, ... lines from each
-position into one name, so positions that share a name are an interval of suffixes with that common prefix. The
-first position of an interval keeps its run; the same run is deleted at all later ones.
+position into one name, and two of these that overlap name a run of any length. The shortest runs with enough
+characters that start or end at the lines of a longer repeated run cover it and repeat with it, so only they are
+compared. The first run of a name stays; the same run is deleted at all later positions.
 """
 
 from __future__ import annotations
@@ -14,60 +15,81 @@ from pyspark.sql import functions as F
 
 from tripscope.session import ensure_checkpoint_dir
 
-#: Runs shorter than this stay, so that headings and list marks don't count as copies; the longest run compared
-#: has 2^ROUNDS lines.
+#: Runs shorter than this stay, so that headings and list marks don't count as copies.
 MIN_CHARS = 40
-ROUNDS = 6
+#: Doubling rounds at most; a text can't have so many lines that it needs more.
+ROUNDS = 30
 _LAST = (1 << 63) - 1
 
 
-def _doubled(runs: Column, step: int) -> Column:
-    """Names and lengths of runs twice as long; null where the text ends before."""
-    return F.transform(
-        runs,
-        lambda run, i: F.when(
-            F.get(runs, i + step).isNotNull() & run.isNotNull(),
-            F.struct(F.xxhash64(run["name"], F.get(runs, i + step)["name"]).alias("name"), (run["size"] + F.get(runs, i + step)["size"]).alias("size")),
-        ),
-    )
+def _power(r: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1), r)
+
+
+def _doubled(levels: Column, r: Column, min_chars: int) -> Column:
+    """The levels and one more, with runs twice as long as those of level ``r``, if any of these is too short."""
+    runs, step = F.get(levels, r), _power(r)
+
+    def pair(run: Column, i: Column) -> Column:
+        after = F.get(runs, i + step)
+        return F.struct(F.xxhash64(run["name"], after["name"]).alias("name"), (run["size"] + after["size"]).alias("size"))
 
+    longer = F.transform(F.slice(runs, F.lit(1), F.greatest(F.size(runs) - step, F.lit(0))), pair)
+    return F.when(F.exists(runs, lambda run: run["size"] < min_chars), F.concat(levels, F.array(longer))).otherwise(levels)
 
-def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS, rounds: int = ROUNDS) -> DataFrame:
-    """At each line of each text, the shortest runs of 1, 2, 4, ... lines with enough characters that start and end there.
+
+def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The shortest runs of lines with enough characters that start, and that end, at each line of each text.
 
     Columns: ``id`` and ``content``, which name the row, ``at``, ``lines`` and ``name``.
     """
     names = F.transform(F.split(text_col, "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), F.length(x).cast("long").alias("size")))
-    found = frame.select(*_row_key(id_col, text_col), names.alias("runs0"))
-    for r in range(rounds):
-        found = found.withColumn(f"runs{r + 1}", _doubled(F.col(f"runs{r}"), 1 << r))
+    doubled = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), F.array(names), lambda levels, r: _doubled(levels, r, min_chars))
+    found = frame.select(*_row_key(id_col, text_col), doubled.alias("levels"))
+    run = lambda r, at: F.get(F.get("levels", r), at)
+
+    def shortest(next_at: Callable[[Column, Column, Column], Column], first: Callable[[Column, Column], Column]) -> Column:
+        """One run for each line: as many lines as are too short, longest steps first, and one more."""
+
+        def longest_short(i: Column) -> Column:
+            def add(short: Column, r: Column) -> Column:
+                size = short["size"] + run(r, next_at(i, short["lines"], _power(r)))["size"]
+                return F.when(size < min_chars, F.struct((short["lines"] + _power(r)).alias("lines"), size.alias("size"))).otherwise(short)
+
+            start = F.struct(F.lit(0).alias("lines"), F.lit(0).cast("long").alias("size"))
+            steps = F.sequence(F.size("levels") - 1, F.lit(0))
+            lines = F.aggregate(steps, start, add, lambda short: short["lines"])
+            return F.when(run(F.lit(0), i)["size"] >= min_chars, F.lit(0)).otherwise(lines)
 
-    def shortest(start: Callable[[Column, int], Column]) -> Column:
-        def run(r: int, at: Column) -> Column:
-            own = F.get(f"runs{r}", at)
-            return F.when(own["size"] >= min_chars, F.struct(at.alias("at"), F.lit(1 << r).alias("lines"), own["name"].alias("name")))
+        short = F.transform(F.get("levels", F.lit(0)), lambda _, i: F.struct(i.alias("line"), longest_short(i).alias("short")))
+        return F.transform(short, lambda x: F.struct(first(x["line"], x["short"]).alias("at"), (x["short"] + 1).alias("lines")))
 
-        return F.transform("runs0", lambda _, i: F.coalesce(*(run(r, start(i, 1 << r)) for r in range(rounds + 1))))
+    def named(x: Column) -> Column:
+        r = F.length(F.bin(x["lines"])) - 1
+        name = F.xxhash64(x["lines"], run(r, x["at"])["name"], run(r, x["at"] + x["lines"] - _power(r))["name"])
+        return F.struct(x["at"].alias("at"), x["lines"].alias("lines"), name.alias("name"))
 
-    both = F.array_distinct(F.concat(shortest(lambda i, _: i), shortest(lambda i, n: i - (n - 1))))
-    return found.select("id", "content", F.explode(both).alias("run")).where("run is not null").select("id", "content", "run.*")
+    starting = shortest(lambda i, k, n: i + k, lambda i, k: i)
+    ending = shortest(lambda i, k, n: i - k - n + 1, lambda i, k: i - k)
+    inside = lambda x: (x["at"] >= 0) & (x["at"] + x["lines"] <= F.size(F.get("levels", F.lit(0))))
+    both = F.transform(F.filter(F.array_distinct(F.concat(starting, ending)), inside), named)
+    return found.select("id", "content", F.explode(both).alias("run")).select("id", "content", "run.*")
 
 
 def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"), F.xxhash64(text_col).alias("content")
 
 
-def remove_earlier_lines(frame: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, rounds: int = ROUNDS) -> DataFrame:
+def remove_earlier_lines(frame: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """The input with later copies of line runs cut from its texts, and ``n_lines`` and ``n_removed``.
 
     A run is later if the same lines also start in a row of smaller id, or further up in the same text. Lines
-    end at newlines and are compared whole. A run counts if it has ``min_chars`` characters; of those that start
-    at a line, and of those that end there, the shortest of 1, 2, 4, ... lines is taken. A null text stays null and
-    has no lines; rows of equal id don't affect each other; a null id counts as larger than all others. Input
-    columns stay, but ones named ``n_lines`` or ``n_removed`` are replaced.
+    end at newlines and are compared whole. A run of any number of lines counts if it has ``min_chars`` characters.
+    A null text stays null and has no lines; rows of equal id don't affect each other; a null id counts as larger
+    than all others. Input columns stay, but ones named ``n_lines`` or ``n_removed`` are replaced.
     """
     ensure_checkpoint_dir(frame.sparkSession)
-    runs = line_runs(frame, id_col, text_col, min_chars, rounds)
+    runs = line_runs(frame, id_col, text_col, min_chars)
     place = F.struct("id", "at")
     firsts = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("name", "first").checkpoint()
     later = runs.join(firsts, "name").where(place > F.col("first")).select("id", "content", F.explode(F.sequence("at", F.expr("at + lines - 1"))).alias("line"))
