@@ -25,13 +25,20 @@ def test_pairs_equal_brute_force(spark):
     want = {}
     for d, text in docs:
         for i, item in items:
-            has, asked = shingle_set(text), shingle_set(item)
+            asked = shingle_set(item)
+            has = shingle_set(text, min(5, len(next(iter(asked), "."))))
             if asked and len(has & asked) >= 0.8 * len(asked) - 1e-9:
                 want[d, i, len(has & asked)] = len(has & asked) / len(asked)
     assert {(r.id, r.item_id, r.shared): r.containment for r in got} == want
     assert len(got) == len(want) > 30
 
 
+def test_short_items_are_found_inside_longer_texts(spark):
+    docs = spark.createDataFrame([(1, "They said: yes, we can do it today."), (2, "we can not"), (3, "We can")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "We can!"), (8, "can do it today")], "item_id long, text string")
+    assert sorted((r.id, r.item_id) for r in contamination.find_items(docs, items).collect()) == [(1, 7), (1, 8), (2, 7), (3, 7)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     schema, items = "doc_id long, text string", "item_id long, text string"
     some = spark.createDataFrame([(1, "one two three four five six")] * 2 + [(None, "one two three four five six")], schema)

@@ -29,8 +29,10 @@ def shingles(text_col: str, words: int = SHINGLE_WORDS) -> tuple[Column, Column]
     return hashes, F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, words)))
 
 
-def _exploded(frame: DataFrame, keys: list[Column], text_col: str, words: int) -> DataFrame:
+def _exploded(frame: DataFrame, keys: list[Column], text_col: str, words: int, *shorter: int) -> DataFrame:
     hashes, joined = shingles(text_col, words)
+    if shorter:
+        joined = F.concat(joined, *(shingles(text_col, n)[1] for n in shorter))
     return frame.select(*keys, hashes.alias("words")).select("id", "content", F.explode(joined).alias("shingle"))
 
 
@@ -39,7 +41,8 @@ def find_items(frame: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
 
     Returns ``id``, ``content`` (a hash of the text that tells rows of equal id apart), ``item_id``, ``shared``
     and ``containment``. Null texts and texts without words match nothing; null ids are kept as null; repeated
-    rows and items give one pair. Other columns are not carried. The items' shingles are stored, so that the
+    rows and items give one pair. Other columns are not carried. An item of fewer than ``words`` words is one
+    shingle of its own length, which is looked for anywhere in a text. The items' shingles are stored, so that the
     planner knows their size when it chooses between a broadcast and a shuffle.
     """
     keys = lambda i, t: [F.col(i).cast("long").alias("id"), F.xxhash64(t).alias("content")]
@@ -49,12 +52,15 @@ def find_items(frame: DataFrame, items: DataFrame, id_col: str = "doc_id", text_
     sketched = sets.select(F.col("id").alias("item_id"), F.col("content").alias("item"), size.alias("n"), F.posexplode("all").alias("rank", "shingle"), sketch.alias("sketch"))
     known = stored(sketched, "item-shingles")
 
+    lengths = items.select(shingles(item_text_col, words)[0].alias("words")).select(F.size("words").alias("n")).where(f"n between 1 and {words - 1}")
+    shorter = sorted(r.n for r in lengths.distinct().collect())
+
     rows = frame.select(F.col(id_col).alias("given"), F.col(text_col).alias("body"))
     small = known.where("rank < sketch").select("shingle", "item_id", "item")
-    hits = _exploded(rows, keys("given", "body"), "body", words).join(small, "shingle")
+    hits = _exploded(rows, keys("given", "body"), "body", words, *shorter).join(small, "shingle")
     wanted = stored(hits.select(F.col("id").alias("i"), F.col("content").alias("c")).distinct(), "sketch-hits")
     checked = rows.join(wanted, F.col("given").cast("long").eqNullSafe(F.col("i")) & (F.xxhash64("body") == F.col("c")), "left_semi")
-    had = _exploded(checked, keys("given", "body"), "body", words).join(known.select("shingle", "item_id", "item", "n"), "shingle")
+    had = _exploded(checked, keys("given", "body"), "body", words, *shorter).join(known.select("shingle", "item_id", "item", "n"), "shingle")
     counts = had.distinct().groupBy("id", "content", "item_id", "item", "n").agg(F.count("*").alias("shared"))
     return counts.where(F.col("shared") >= F.col("n") * containment - 1e-9).select("id", "content", "item_id", "shared", (F.col("shared") / F.col("n")).alias("containment"))
 
