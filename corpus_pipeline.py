@@ -28,17 +28,23 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    copies = stored(groups.where("id != component").select(F.col("id").alias("doc_id")).distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document of smallest id of each group of near copies, and one row if several have that id.
+
+    Rows are told apart by a key of their own, as ids can be null or repeated; null counts as the largest id.
+    """
+    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(keyed, "row", shingle=3, distance=3).select(F.col("id").alias("row"), "component")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(keyed.select("row", "doc_id"), "row").groupBy("component").agg(F.min(order)["row"].alias("row"))
+    copies = stored(groups.select("row").join(first.select("row"), "row", "left_anti"), "near-copies")  # few, so texts need no shuffle
+    return keyed.join(copies, "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; others of the same id stay."""
     leaks = contamination.find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = stored(leaks.select(F.col("id").alias("doc_id")).distinct(), "leaks")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    found = stored(leaks.select("id", "content").distinct(), "leaks")
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content")), "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -25,6 +25,16 @@ def test_stages_keep_clean_documents_and_drop_others(spark, sf001):
     assert all(r.n_tokens == len(r.tokens) > 0 for r in seen["tokens"].values())
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, sf001):
+    item = spark.read.parquet(os.path.join(sf001, "benchmark.parquet")).first().text
+    copied, other = (" ".join(f"{a}{b}{end}" for a in "bdfgklmnprst" for b in ("ar", "en", "or")) for end in ("ing", "usk"))
+    rows = [(1, copied), (1, copied), (None, copied), (2, copied), (2, other), (None, item), (3, item), (3, "clean words of the same id")]
+    docs = spark.createDataFrame([(i, t, "en", "made", 1) for i, t in rows], spark.read.parquet(os.path.join(sf001, "documents.parquet")).schema)
+    left = lambda found: sorted((str(r.doc_id), r.text) for r in found.collect())
+    assert left(pipeline.keep_one_of_near_copies(spark, docs.where("doc_id is null or doc_id < 3").where(docs.text != item), sf001)) == [("1", copied), ("2", other)]
+    assert left(pipeline.drop_benchmark_leaks(spark, docs, sf001)) == sorted((str(i), t) for i, t in rows if t != item)
+
+
 def test_run_applies_all_stages(spark, sf001):
     found = pipeline.run(spark, sf001)
     assert found.columns == ["doc_id", "tokens", "n_tokens", "decoded"] and found.count() > 600
