@@ -38,13 +38,6 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_BLANK}\p{{
 _CONTROLS = regex.compile(r"[\x1c-\x1f]")
 
 
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in the vocabulary."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = iter(range(256, 512))
-    return [chr(i) if i in plain else chr(next(other)) for i in range(256)]
-
-
 class Vocabulary:
     """Tokens, merge ranks and special tokens of a tokenizer file."""
 
@@ -56,7 +49,7 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
         self.ending: str = model["end_of_word_suffix"]
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self._letters = _byte_letters()
+        self._letters = texts.byte_letters()
         self._merged: dict[str, list[int]] = {}
         self._cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 

@@ -63,3 +63,10 @@ def per_slice(frame: DataFrame, work: Callable[[pa.RecordBatch], dict | None], s
                 yield pa.RecordBatch.from_arrays([column(made[f.name], f.type) for f in fields], schema=fields)
 
     return frame.mapInArrow(run, schema)
+
+
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = iter(range(256, 512))
+    return [chr(i) if i in plain else chr(next(other)) for i in range(256)]
