@@ -38,6 +38,8 @@ _LANE = 2048
 _WIDTH = 1 << 20
 #: A blank between words starts a token; one next to other white space may not.
 _START = re.compile(r"(?<=\S) (?=\S)")
+#: Text bytes that are aligned at once; this takes some 300 times their size in memory.
+_SLICE_BYTES = 1 << 20
 #: Distinct words that are encoded in one go.
 _TOGETHER = 256
 
@@ -230,7 +232,7 @@ def align(frame: DataFrame, a: str, b: str, id_col: str = "doc_id", text_col: st
         groups = pa.StructArray.from_arrays([cut(found.a, a_cuts), cut(found.b, b_cuts)], ["a", "b"])
         return {"id": batch.column("id"), "groups": pa.ListArray.from_arrays(pa.array(np.searchsorted(a_cuts, found.a_at), pa.int32()), groups)}
 
-    return texts.per_slice(texts.documents(frame, id_col, text_col), work, "id long, groups array<struct<a: array<int>, b: array<int>>>")
+    return texts.per_slice(texts.documents(frame, id_col, text_col), work, "id long, groups array<struct<a: array<int>, b: array<int>>>", _SLICE_BYTES)
 
 
 def _distinct_links(found: Aligned, width: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -260,7 +262,7 @@ def link_counts(frame: DataFrame, a: str, b: str, id_col: str = "doc_id", text_c
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, number = _tokenizers(*(f.value for f in files)), TaskContext.get().partitionId() << 32
         squeeze = zstandard.ZstdCompressor(level=3).compress
-        for part in texts.slices(batches):
+        for part in texts.slices(batches, size=_SLICE_BYTES):
             found = align_texts(part.column("text"), tokenizers)
             text, pair, times = _distinct_links(found, _WIDTH, len(tokenizers.a.sizes) * _WIDTH)
             known, inverse, count = np.unique(pair, return_inverse=True, return_counts=True)
