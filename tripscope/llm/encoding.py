@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import texts
+from tripscope.llm.blocks import ranges
 from tripscope.llm.lexicon import Lexicon, compile_lexicon
-from tripscope.session import scratch_path, ship_package
+from tripscope.session import scratch_path, ship_package, stored
 
 #: Words that the lexicon holds at most; it is tens of MB at this size.
 LEXICON_WORDS = 200_000
 _COUNTED_AT_ONCE = 400_000
-_REMEMBERED = 150_000
+_NONE = np.iinfo(np.int64).max  # the rank of a pair that is never joined
 #: White space as the vocabulary's normaliser sees it.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: How normalised text falls into words.
@@ -44,13 +45,18 @@ class Vocabulary:
     def __init__(self, content: str) -> None:
         found = json.loads(content)
         model = found["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(m if isinstance(m, list) else m.split(" ")): i for i, m in enumerate(model["merges"])}
+        ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in found["added_tokens"]}
-        self.ending: str = model["end_of_word_suffix"]
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self._letters = texts.byte_letters()
-        self._merged: dict[str, list[int]] = {}
+        self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self._width = max(self.tokens) + 1
+        pairs = np.array([ids[a] * self._width + ids[b] for a, b in merges], np.int64)
+        self._ranks = np.argsort(pairs)
+        self._pairs = pairs[self._ranks]
+        self._joined = np.array([ids[a + b] for a, b in merges], np.int64)
+        letters = texts.byte_letters()
+        self._byte_ids = np.array([ids[c] for c in letters], np.int64)
+        self._last_ids = np.array([ids[c + model["end_of_word_suffix"]] for c in letters], np.int64)
         self._cut = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
     def words(self, text: str) -> list[str]:
@@ -70,36 +76,67 @@ class Vocabulary:
         text = text.lower()
         return WORDS.findall(text) if _CONTROLS.search(text) else text.split()
 
-    def encode(self, piece: str) -> list[int]:
-        """The ids of a piece, which may be several words, such as one with its comma."""
-        if piece[0] == " ":
-            return [self.special[piece[1:]]]
-        return [i for word in WORDS.findall(piece) for i in self.merge(word)]
-
-    def merge(self, word: str) -> list[int]:
-        """The ids of one word: join the pair of lowest rank, leftmost first, until none is left."""
-        if (known := self._merged.get(word)) is not None:
-            return known
-        parts = [self._letters[b] for b in word.encode()]
-        parts[-1] += self.ending
-        ranks, none = self.ranks, len(self.ranks)
-        while len(parts) > 1:
-            order = [ranks.get(p, none) for p in zip(parts, parts[1:])]
-            best = min(order)
-            if best == none:
-                break
-            i, joined = 0, []
-            while i < len(parts):
-                if i < len(order) and order[i] == best:
-                    joined.append(parts[i] + parts[i + 1])
-                    i += 2
-                else:
-                    joined.append(parts[i])
-                    i += 1
-            parts = joined
-        if len(self._merged) >= _REMEMBERED:
-            self._merged.clear()
-        self._merged[word] = found = [self.ids[p] for p in parts]
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each piece has, and the ids of all in a row; a piece may be several words, such as one with its comma."""
+        split = [[] if p[0] == " " else WORDS.findall(p) for p in pieces]
+        size, ids = self.merge([w for words in split for w in words])
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = ends[np.cumsum([0, *map(len, split)])]
+        special = [i for i, p in enumerate(pieces) if p[0] == " "]
+        size = np.diff(at)
+        size[special] = 1
+        return size, np.insert(ids, at[special], [self.special[pieces[i][1:]] for i in special])
+
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and the ids of all words in a row.
+
+        All words are merged at once: each step joins every word's pair of lowest rank, leftmost first, and words
+        without a pair are done.
+        """
+        data, at = texts.raw(pa.array(words, pa.large_string()))
+        ids, live = self._byte_ids[data], np.arange(len(words))
+        ids[at[1:] - 1] = self._last_ids[data[at[1:] - 1]]
+        sizes, done = np.zeros(len(words), np.int64), []
+        rank = self._rank(ids[:-1], ids[1:], at[1:-1] - 1)
+        while len(live):
+            starts = at[:-1]
+            least = np.minimum.reduceat(rank, starts)
+            ready = least == _NONE
+            if ready.any():
+                gone = np.repeat(ready, np.diff(at))
+                sizes[live[ready]] = np.diff(at)[ready]
+                done.append((live[ready], ids[gone]))
+                ids, rank, live, least, at = ids[~gone], rank[~gone], live[~ready], least[~ready], np.concatenate([[0], np.cumsum(np.diff(at)[~ready])])
+                if not len(live):
+                    break
+            first = np.flatnonzero(rank == np.repeat(least, np.diff(at)))
+            run = np.flatnonzero(np.diff(first, prepend=-2) != 1)  # in "aaa" the pairs overlap, so every other one is joined
+            first = first[(np.arange(len(first)) - np.repeat(run, np.diff(np.append(run, len(first))))) % 2 == 0]
+            ids[first] = self._joined[rank[first]]
+            keep = np.ones(len(ids), bool)
+            keep[first + 1] = False
+            place = np.cumsum(keep) - 1
+            at = np.append(place[at[:-1]], keep.sum())
+            ids, rank, changed = ids[keep], rank[keep], place[first]
+            changed = np.concatenate([changed, changed[changed > 0] - 1])
+            ends = np.zeros(len(ids), bool)
+            ends[at[1:] - 1] = True
+            inside = changed[~ends[changed]]
+            rank[changed] = _NONE
+            rank[inside] = self._rank(ids[inside], ids[inside + 1])[: len(inside)]
+        order = np.concatenate([w for w, _ in done]) if done else live
+        flat = np.concatenate([i for _, i in done]) if done else ids
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        return sizes, flat[ranges(starts, starts + sizes)]
+
+    def _rank(self, left: np.ndarray, right: np.ndarray, apart: np.ndarray | None = None) -> np.ndarray:
+        """The merge rank of each pair of ids, and one more entry for the last id, which has no pair."""
+        key = left.astype(np.int64) * self._width + right
+        place = np.minimum(np.searchsorted(self._pairs, key), len(self._pairs) - 1)
+        found = np.append(np.where(self._pairs[place] == key, self._ranks[place], _NONE), _NONE)
+        if apart is not None:
+            found[apart] = _NONE
         return found
 
 
@@ -133,12 +170,16 @@ def word_counts(frame: DataFrame, content: str) -> DataFrame:
 
 
 def ship_lexicon(frame: DataFrame, content: str, words: int = LEXICON_WORDS) -> str:
-    """Compile the most frequent words of ``text``, give every executor the file and return its name."""
+    """Compile the most frequent words of ``text``, ``words`` at most, give every executor the file and return its name."""
     spark = frame.sparkSession
-    counts = word_counts(frame, content).where("n > 1")
-    frequent = [r.word for r in counts.orderBy(F.desc("n"), "word").limit(words).select("word").toLocalIterator()]
-    ids = Vocabulary(content).encode
-    data = compile_lexicon({w.encode(): ids(w) for w in frequent}) if frequent else b""
+    counts = stored(word_counts(frame, content).where("n > 1"), "word-counts").withColumn("level", F.floor(F.log2("n") * 16))
+    levels = counts.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect()  # a few hundred at most
+    total = np.cumsum([r["words"] for r in levels])
+    fit = [r["level"] for r, t in zip(levels, total) if t <= words]
+    frequent = [r.word for r in counts.where(F.col("level") >= min(fit)).select("word").toLocalIterator()] if fit else []
+    size, ids = Vocabulary(content).encode(frequent)
+    cut = np.cumsum([0, *size]).tolist()
+    data = compile_lexicon({w.encode(): ids[i:j].tolist() for w, i, j in zip(frequent, cut, cut[1:])}) if frequent else b""
     if not data:
         return ""
     name = f"lexicon-{uuid.uuid4().hex}"
@@ -173,10 +214,8 @@ def encode(frame: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
         known = int((ranks >= 0).sum())
         distinct = [distinct[i] for i in order.tolist()]
         number = dict(zip(distinct, range(len(distinct))))
-        merged = [vocabulary.encode(w) for w in distinct[known:]]
-        size, flat = lexicon.encodings(ranks[order[:known]])
-        size = np.concatenate([size, np.fromiter(map(len, merged), np.int64, len(merged))])
-        flat = np.concatenate([flat, np.fromiter((i for x in merged for i in x), np.int64)]).astype(np.int32)
+        size, flat = map(np.concatenate, zip(lexicon.encodings(ranks[order[:known]]), vocabulary.encode(distinct[known:])))
+        flat = flat.astype(np.int32)
         first = np.cumsum(size) - size
         at = np.fromiter((number[w] for words in split for w in words), np.int64, sum(map(len, split)))
         ends = np.concatenate([[0], np.cumsum(size[at])])
