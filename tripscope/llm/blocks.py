@@ -169,7 +169,8 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     """Spread 64-bit values; another salt gives unrelated ones."""
-    x = (x ^ np.uint64(salt * _FACTOR % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = x ^ np.uint64(salt * _FACTOR % (1 << 64))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(31)
     x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(29)
@@ -187,6 +188,10 @@ class Substrings:
     def hash(self, starts: np.ndarray, ends: np.ndarray, salt: int = 0) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._back[starts], salt)
 
+    def windows(self, width: int, salt: int = 0) -> np.ndarray:
+        """The hashes of all substrings of ``width`` items, from first to last."""
+        return mix((self._sums[width:] - self._sums[:-width]) * self._back[: len(self._sums) - width], salt)
+
 
 #: A random odd number for each byte value.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64), 1) | np.uint64(1)

@@ -25,7 +25,7 @@ from tripscope.session import ensure_checkpoint_dir
 
 #: Blocks that give sampled splitters, and leading bytes taken from each.
 _SAMPLED_BLOCKS, _SAMPLES = 64, 1000
-_PLACE = np.uint64((1 << 28) - 1)
+_PLACE = np.uint64((1 << 31) - 1)  # more than the bytes of any text; equal hashes above them are told apart by place
 _WHOLE, _ANCHOR, _SINGLE = 11, 12, 13
 
 
@@ -62,15 +62,17 @@ def _stretches(block: b.Block, length: int) -> _Stretches:
     empty = np.zeros(0, np.int64)
     if n < length:
         return _Stretches(empty, empty, empty.astype(np.uint64), empty.astype(np.uint64), empty, hashes)
-    at = np.arange(n - gram + 1)
-    found = hashes.hash(at, at + gram, _ANCHOR)
-    least = b.sliding_minimum(found & ~_PLACE | at.astype(np.uint64), length - gram + 1)
-    starts = b.ranges(block.at[:-1], np.maximum(block.at[:-1], block.at[1:] - length + 1))
-    anchor = (least[starts] & _PLACE).astype(np.int64)
-    new = np.ones(len(starts), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (np.diff(starts) != 1)
+    found = hashes.windows(gram, _ANCHOR)
+    least = found & ~_PLACE
+    least |= np.arange(len(least), dtype=np.uint64)
+    least = b.sliding_minimum(least, length - gram + 1)
+    valid = b.covered(block.at[:-1], np.maximum(block.at[:-1], block.at[1:] - length + 1), len(least))  # inside one text
+    new = np.append(True, (least[1:] != least[:-1]) | (valid[1:] != valid[:-1]))
+    new[block.at[:-1][block.at[:-1] < len(new)]] = True
     cut = np.flatnonzero(new)
-    first, last, place = starts[cut], starts[np.append(cut[1:], len(starts)) - 1] if len(cut) else starts, anchor[cut]
+    first, last = cut, np.append(cut[1:], len(new)) - 1
+    first, last = first[valid[cut]], last[valid[cut]]
+    place = (least[first] & _PLACE).astype(np.int64)
     return _Stretches(first, last, hashes.hash(first, last + length, _WHOLE), found[place], place, hashes)
 
 
