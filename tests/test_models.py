@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripscope.models import network as N
-from tripscope.models.cnn import CnnModel
+from tripscope.models.cnn import CnnModel, training_shards
+from tripscope.models.features import enriched_for_models, training_partitions
 from tripscope.models.forest import ForestModel
 from tripscope.models.store import ModelKindError, load_model, write_meta
 from tripscope.schema import TRIP18
@@ -61,6 +62,32 @@ def test_cnn_learns_planted_signal_and_round_trips(spark):
     assert {r[0]: r[1] for r in again.score_sequences(seqs).collect()} == scores
 
 
+def test_training_does_not_depend_on_the_number_of_tasks(spark):
+    seqs = _synthetic_sequences(spark)
+    one, many = (CnnModel.fit(seqs, maxlen=30, epochs=8, shards=n) for n in (1, 70))  # 70 tasks are added up in groups
+    for a, b in zip(one.history, many.history):
+        assert abs(a["loss"] - b["loss"]) < 1e-9 and a["accuracy"] == b["accuracy"]
+    assert np.allclose(one.weights, many.weights, atol=1e-8)
+
+
+def test_tasks_follow_the_number_of_rows():
+    for tasks, rows in ((training_shards, 10**6), (training_partitions, 10**8), (training_partitions, 60_000)):
+        assert 9 <= tasks(10 * rows) / tasks(rows) <= 11
+
+
+def test_a_repeated_trip_fails_every_fit(spark, sf001):
+    from tripscope.plans.models import _fit
+    from tripscope.sources.readers import load_readings
+
+    readings = load_readings(spark, sf001)
+    trips = readings.select("bookingID").distinct().orderBy("bookingID").limit(8)
+    enriched = enriched_for_models(readings.join(trips, "bookingID", "left_semi")).cache()
+    twice = trips.union(trips.limit(1)).withColumn("label", F.lit(1))
+    for kind in ("rf", "cnn", "cnn-rf-stack"):
+        with pytest.raises(ValueError, match="repeats keys"):
+            _fit(kind, enriched, twice)
+
+
 def test_forest_save_load_and_kind_checks(spark):
     rng = np.random.default_rng(4)
     # Made-up trip features for the test, shifted by the label.

@@ -41,12 +41,15 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="error").transform(clean)
 
 
-#: Partitions of a model's training rows. MLlib draws each tree's rows per partition, so the number is part of
-#: a fit, like its seed; raise it for tables that need more tasks.
-TRAINING_PARTITIONS = 16
+def training_partitions(rows: int) -> int:
+    """Partitions for so many training rows: small ones while there are few, then a million rows each.
+
+    MLlib draws each tree's rows per partition, so the number is part of a fit and depends on nothing but the data.
+    """
+    return max(1, min(64, -(-rows // 16384)), -(-rows // 1_000_000))
 
 
-def training_frame(df: DataFrame, keys: Sequence[str], partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+def training_frame(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Store a model's training rows (``features`` and ``label``) in an order that only their keys decide.
 
     The same rows and seed then give the same fit, whatever the cluster's size or settings. ``keys`` should
@@ -54,8 +57,8 @@ def training_frame(df: DataFrame, keys: Sequence[str], partitions: int = TRAININ
     """
     ensure_checkpoint_dir(df.sparkSession)
     own = F.xxhash64(*keys, vector_to_array("features"), "label")
-    placed = df.select("features", "label", own.alias("_place"))
-    return placed.repartition(partitions, "_place").sortWithinPartitions("_place").select("features", "label").checkpoint()
+    placed = stored(df.select("features", "label", own.alias("_place")), "training-rows")
+    return placed.repartition(training_partitions(placed.count()), "_place").sortWithinPartitions("_place").select("features", "label").checkpoint()
 
 
 def class1_probability(df: DataFrame, column: str = "probability") -> F.Column:

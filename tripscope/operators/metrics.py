@@ -9,6 +9,8 @@ whole table in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,17 @@ def auc_of(pairs: DataFrame, score: str = "prediction", label: str = "label") ->
     return spark.createDataFrame([(p, n, u / (p * n))], "positives bigint, negatives bigint, auc double")
 
 
+def auc_per(pairs: DataFrame, by: Sequence[str], score: str = "prediction", label: str = "label") -> DataFrame:
+    """The exact AUC of each group of rows, NULL if one of its classes is empty."""
+    per = pairs.groupBy(*by, score).agg(
+        F.count(F.when(F.col(label) == 1, True)).alias("pos"),
+        F.count(F.when(F.col(label) == 0, True)).alias("neg"),
+    )
+    cum = running_totals(per, score, ["neg"], inclusive=False, by=by)
+    wins = F.sum(F.col("pos") * (F.col("cum_neg") + F.col("neg") / F.lit(2.0)))
+    return cum.groupBy(*by).agg(F.try_divide(wins, (F.sum("pos") * F.sum("neg")).cast("double")).alias("auc"))
+
+
 def paired_trips(scores: DataFrame, labels: DataFrame, key: str = KEY) -> DataFrame:
     """Resolved predictions with resolved labels; fails on an unlabelled or unscored trip."""
     pairs = resolve_predictions(scores, key).join(resolve_labels(labels, key), key, "left")

@@ -81,10 +81,11 @@ def running_totals(
     descending: bool = False,
     inclusive: bool = True,
     bits: int = 16,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``cum_<c>`` = sum of ``c`` over rows ordered before (and at) each row.
+    """Add ``cum_<c>`` = sum of ``c`` over rows ordered before (and at) each row, in each group ``by``.
 
-    ``df`` must hold one row per distinct ``order`` value (aggregate first).
+    ``df`` must hold one row per distinct ``order`` value of a group (aggregate first).
     Offsets per bucket come from a window over the bucket table; the running
     sum inside a bucket is a window partitioned by bucket. With 16 mantissa
     bits a bucket spans 1/65536 of a binade, so even densely clustered
@@ -93,13 +94,13 @@ def running_totals(
     b = "_bucket"
     sign = -1 if descending else 1
     tagged = df.withColumn(b, monotone_bucket(F.col(order), bits) * F.lit(sign))
-    totals = tagged.groupBy(b).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
-    wb = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(b, *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in sums])
+    totals = tagged.groupBy(*by, b).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
+    wb = (Window.partitionBy(*by).orderBy(b) if by else Window.orderBy(b)).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, b, *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in sums])
     key = F.col(order).desc() if descending else F.col(order).asc()
-    w = Window.partitionBy(b).orderBy(key)
+    w = Window.partitionBy(*by, b).orderBy(key)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = tagged.join(offsets, b)
+    out = tagged.join(offsets, [*by, b])
     return out.select(
         *df.columns,
         *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(frame), F.lit(0))).alias(f"cum_{c}") for c in sums],

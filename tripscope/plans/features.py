@@ -37,11 +37,8 @@ def calibrate_gyro(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accelerometer_features(spark: SparkSession, data_dir: str, smoothing: int = 3) -> DataFrame:
-    """Readings with gravity (centred rolling mean), linear acceleration, spreads and two angles.
-
-    The third angle, ``orientation_phi``, is reported with the step features.
-    """
-    return _accel(readings(spark, data_dir), smoothing=smoothing).drop("orientation_phi")
+    """Readings with gravity (centred rolling mean), linear acceleration, spreads and orientation angles."""
+    return _accel(readings(spark, data_dir), smoothing=smoothing)
 
 
 def step_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,12 +38,13 @@ RESULT_SCHEMA = (
 
 
 def _fit(kind: str, enriched: DataFrame, resolved: DataFrame, min_leaf: int = 75, seed: int = 0):
-    """Fit a trip model of ``kind`` on enriched readings; only labelled trips are used."""
+    """Fit a trip model of ``kind`` on enriched readings; only labelled trips are used, and a repeated one is an error."""
+    known = resolved.where(F.col("label").isNotNull()).select(KEY, "label")
     if kind == "rf":
-        table = L.join_one_to_one(stored(trip_feature_table(enriched=enriched), "trip-features"), L.labelled(resolved))
+        table = L.join_one_to_one(stored(trip_feature_table(enriched=enriched), "trip-features"), known)
         return ForestModel.fit(table, trees=100, min_leaf=min_leaf, seed=seed)
     if kind == "cnn":
-        seqs = with_labels(sequence_table(enriched=enriched), resolved)
+        seqs = L.join_one_to_one(stored(sequence_table(enriched=enriched), "trip-sequences"), known)
         return CnnModel.fit(seqs, seed=seed)
     if kind == "cnn-rf-stack":
         return StackModel.fit(enriched, resolved, trees=200, min_leaf=min_leaf, seed=seed)

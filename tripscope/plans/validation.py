@@ -5,19 +5,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripscope.functions.expr import seeded_unit_hash
 from tripscope.models.features import enriched_for_models, trip_feature_table
 from tripscope.models.forest import ForestModel, forest_scores
 from tripscope.operators import labels as L
-from tripscope.operators.metrics import EvaluationError, auc_of
+from tripscope.operators.metrics import EvaluationError, auc_of, auc_per
 from tripscope.operators.ranking import running_totals
 from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.plans.common import all_readings, labels
-from tripscope.schema import KEY, READING_COLUMNS
+from tripscope.schema import KEY, READING_COLUMNS, TRIP18
 from tripscope.session import stored
 
 log = logging.getLogger(__name__)
@@ -46,6 +46,42 @@ def score_folds(models: list[ForestModel], features: DataFrame, keep: Sequence[s
     return scored
 
 
+def shuffled_partners(trips: DataFrame, group: str, repeats: int, seed: int, key: str = KEY) -> DataFrame:
+    """``repeats`` random permutations of the trips of each group: every trip's ``partner`` in each ``repeat``.
+
+    A trip's place in one seeded order is matched with the same place in another. Places are counted in slices of
+    an order, so that no task sorts a whole group.
+    """
+    placed = trips.select(key, group, F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("repeat"))
+    placed = placed.withColumn("_h", seeded_unit_hash(f"shuffle:{seed}", F.concat_ws(":", "repeat", key))).withColumn("_slice", F.floor(F.col("_h") * 4096))
+    before = Window.partitionBy("repeat", group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("repeat", group, "_slice").agg(F.count("*").alias("_n"))
+    starts = sizes.select("repeat", group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("repeat", group, "_slice").orderBy("_h", key))
+    placed = stored(placed.join(starts, ["repeat", group, "_slice"]).select(key, group, "repeat", (F.col("_start") + inside).alias("place")), "shuffled-trips")
+    partners = placed.where("repeat = 0").select(group, "place", F.col(key).alias("partner"))
+    return placed.where("repeat > 0").join(partners, [group, "place"]).select(key, "repeat", "partner")
+
+
+def feature_importance(models: list[ForestModel], table: DataFrame, repeats: int = 5, seed: int = 0) -> DataFrame:
+    """What each trip feature adds to the AUC of ``models``, one forest per fold, on trips they never saw.
+
+    A feature's values are shuffled among the trips of a fold while all others stay. One row per feature:
+    ``feature``, ``auc`` (nothing shuffled), ``permuted_auc`` (mean over ``repeats``) and ``auc_drop``; NULL AUCs
+    if only one class occurs.
+    """
+    lent = table.select(F.col(KEY).alias("partner"), F.struct(*TRIP18).alias("lent"))
+    mixed = table.join(shuffled_partners(table, "fold", repeats, seed), KEY).join(lent, "partner")
+    mixed = mixed.withColumn("feature", F.explode(F.array(*map(F.lit, TRIP18))))
+    mixed = mixed.withColumns({c: F.when(F.col("feature") == c, F.col("lent")[c]).otherwise(F.col(c)) for c in TRIP18})
+    whole = table.withColumns({"feature": F.lit(""), "repeat": F.lit(0)})
+    rows = mixed.select(whole.columns).unionByName(whole)
+    found = stored(auc_per(stored(score_folds(models, rows, ["feature", "repeat", "label"]), "shuffled-scores"), ["feature", "repeat"]), "shuffled-aucs")
+    base = found.where("repeat = 0").select(F.col("auc").alias("base"))
+    drops = found.where("repeat > 0").join(base).groupBy("feature").agg(F.first("base").alias("auc"), F.avg(F.col("base") - F.col("auc")).alias("auc_drop"))  # base is one row
+    return drops.select("feature", "auc", (F.col("auc") - F.col("auc_drop")).alias("permuted_auc"), "auc_drop")
+
+
 def _labelled_trips(spark: SparkSession, data_dir: str, k: int, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Readings, and for each labelled trip with readings its label and fold, and those with its features."""
     r = all_readings(spark, data_dir)
@@ -61,6 +97,12 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5, seed: int
     return score_folds(fold_models(table, k, seed), table, ["fold", "label"]).select(KEY, "fold", "label", "prediction")
 
 
+def forest_feature_importance(spark: SparkSession, data_dir: str, repeats: int = 5, k: int = 5, seed: int = 0) -> DataFrame:
+    """Which trip features drive the danger score: the AUC lost on unseen trips when a feature's values are shuffled."""
+    _, _, table = _labelled_trips(spark, data_dir, k, seed)
+    return feature_importance(fold_models(table, k, seed), table, repeats, seed)
+
+
 def early_warning_auc(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS, k: int = 5, seed: int = 0) -> DataFrame:
     """AUC when only a trip's first minutes are known, per horizon; NULL minutes stand for the whole trip.
 
