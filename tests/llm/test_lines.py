@@ -48,3 +48,11 @@ def test_empty_table_repeated_rows_and_null_ids(spark):
     rows = [(None, text), (4, text), (4, text), (4, f"{text}\nmore"), (5, f"more\n{text}\nx")]
     got = sorted((str(r.doc_id), r.text) for r in lines.remove_earlier_lines(spark.createDataFrame(rows, schema)).collect())
     assert got == [("4", text), ("4", text), ("4", f"{text}\nmore"), ("5", "more\nx"), ("None", "")]
+
+
+@pytest.mark.parametrize("same", [4, None])
+def test_rows_of_equal_id_keep_what_others_have(spark, same):
+    text = "a long line that is certainly a copy of another one"
+    rows = [(same, text), (same, f"head\n{text}\n{text}")]
+    got = sorted(r.text for r in lines.remove_earlier_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [text, f"head\n{text}"]

@@ -38,3 +38,21 @@ def test_rows_with_null_or_repeated_ids_are_judged_one_by_one(spark, sf001):
 def test_run_applies_all_stages(spark, sf001):
     found = pipeline.run(spark, sf001)
     assert found.columns == ["doc_id", "tokens", "n_tokens", "decoded"] and found.count() > 600
+
+
+def test_input_columns_of_any_name_and_other_languages_stay(spark, sf001, tmp_path):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).limit(60)
+    foreign, long = "日本語の文章はそのまま残ります。" * 6, " ".join(f"word{i} of{i % 977}" for i in range(200_000))
+    docs = docs.union(spark.createDataFrame([(-1, foreign, None, "made", 1), (-2, long, "en", "made", 1), (-3, "the", "en", "made", 1)], docs.schema))
+    spark.createDataFrame([(1, "the"), (2, "five words that leak here")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    extra = ["lang_pred", "id", "content", "row", "n_lines", "n_removed", "input", "score", "component", "rest", "found"]
+    docs = docs.selectExpr("*", *(f"concat('{c}', doc_id) as {c}" for c in extra))
+    empty = docs.limit(0)
+    for name, stage in pipeline.STAGES[:-1]:
+        docs, empty = stage(spark, docs, str(tmp_path)).cache(), stage(spark, empty, str(tmp_path))
+        assert empty.count() == 0 and empty.columns == docs.columns
+        rows = {r.doc_id: r for r in docs.collect()}
+        assert {-1, -2, -3} <= set(rows), name
+        assert all(r[c] == f"{c}{i}" for i, r in rows.items() for c in extra), name
+    assert rows[-1].text == foreign and rows[-1].lang is None and rows[-2].text == long
+    assert pipeline.STAGES[-1][1](spark, empty, str(tmp_path)).count() == 0

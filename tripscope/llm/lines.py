@@ -41,7 +41,8 @@ def _doubled(levels: Column, r: Column, min_chars: int) -> Column:
 def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS) -> DataFrame:
     """The shortest runs of lines with enough characters that start, and that end, at each line of each text.
 
-    Columns: ``id`` and ``content``, which name the row, ``at``, ``lines`` and ``name``.
+    Columns: ``id`` and ``content``, which name the row, ``name``, ``at``, ``lines`` and ``again``, whether the same
+    lines also start further up in the text.
     """
     names = F.transform(F.split(text_col, "\n"), lambda x: F.struct(F.xxhash64(x).alias("name"), F.length(x).cast("long").alias("size")))
     doubled = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), F.array(names), lambda levels, r: _doubled(levels, r, min_chars))
@@ -67,13 +68,15 @@ def line_runs(frame: DataFrame, id_col: str, text_col: str, min_chars: int = MIN
     def named(x: Column) -> Column:
         r = F.length(F.bin(x["lines"])) - 1
         name = F.xxhash64(x["lines"], run(r, x["at"])["name"], run(r, x["at"] + x["lines"] - _power(r))["name"])
-        return F.struct(x["at"].alias("at"), x["lines"].alias("lines"), name.alias("name"))
+        return F.struct(name.alias("name"), x["at"].alias("at"), x["lines"].alias("lines"))
 
     starting = shortest(lambda i, k, n: i + k, lambda i, k: i)
     ending = shortest(lambda i, k, n: i - k - n + 1, lambda i, k: i - k)
     inside = lambda x: (x["at"] >= 0) & (x["at"] + x["lines"] <= F.size(F.get("levels", F.lit(0))))
-    both = F.transform(F.filter(F.array_distinct(F.concat(starting, ending)), inside), named)
-    return found.select("id", "content", F.explode(both).alias("run")).select("id", "content", "run.*")
+    both = F.array_sort(F.transform(F.filter(F.array_distinct(F.concat(starting, ending)), inside), named))
+    again = lambda x, i: (i > 0) & (F.get("runs", i - 1)["name"] == x["name"])  # equal names are neighbours
+    marked = F.transform("runs", lambda x, i: x.withField("again", F.coalesce(again(x, i), F.lit(False))))
+    return found.select("id", "content", both.alias("runs")).select("id", "content", F.explode(marked).alias("run")).select("id", "content", "run.*")
 
 
 def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
@@ -90,9 +93,9 @@ def remove_earlier_lines(frame: DataFrame, id_col: str = "doc_id", text_col: str
     """
     ensure_checkpoint_dir(frame.sparkSession)
     runs = line_runs(frame, id_col, text_col, min_chars)
-    place = F.struct("id", "at")
-    firsts = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("name", "first").checkpoint()
-    later = runs.join(firsts, "name").where(place > F.col("first")).select("id", "content", F.explode(F.sequence("at", F.expr("at + lines - 1"))).alias("line"))
+    firsts = runs.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.max("again").alias("twice"))
+    firsts = firsts.where("first < last or twice").select("name", "first").checkpoint()
+    later = runs.join(firsts, "name").where("id > first or again").select("id", "content", F.explode(F.sequence("at", F.expr("at + lines - 1"))).alias("line"))
     gone = later.groupBy("id", "content").agg(F.collect_set("line").alias("gone")).select(F.struct("id", "content").alias("row"), "gone")
     rows = frame.select(F.struct("*").alias("input"), F.struct(*_row_key(id_col, text_col)).alias("row"), F.split(text_col, "\n").alias("all"))
     joined = rows.join(gone, "row", "left")
