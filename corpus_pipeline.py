@@ -4,27 +4,39 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.llm import contamination, encoding, language, lines, simhash
 from tripscope.session import stored
 
-#: A text of at least so many characters of which no more than this share fits any language is rejected.
-LONG_TEXT, FITTING = 40, 0.2
+#: A text gets a missing language only if at least this share of it fits one.
+FITTING = 0.2
+
+
+def _carried(docs: DataFrame) -> DataFrame:
+    """Key, text and a row number beside the whole input row, so that no input column can clash with a stage's own."""
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"), F.struct("*").alias("input"))
+
+
+def _given_back(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    return found.select(*(changed.get(c, F.col("input")[c]).alias(c) for c in columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject texts in no language: null, without letters, or long and unlike all languages; fill in missing languages."""
-    found = language.identify(docs, language.learn(docs), carry=True)
-    fits = (F.col("lang_pred") != language.UNDETERMINED) & ((F.col("score") >= FITTING) | (F.length("row.text") < LONG_TEXT))
-    return found.where(fits).select("row.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Reject texts without a language (null or without letters) and fill in missing languages where one fits.
+
+    Texts in languages that no label names stay. Repeated rows each stay, an empty table stays empty.
+    """
+    found = language.identify(_carried(docs), language.learn(docs), carry=True).where(F.col("lang_pred") != language.UNDETERMINED)
+    found = found.select(F.col("row")["input"].alias("input"), F.when(F.col("score") >= FITTING, F.col("lang_pred")).alias("found"))
+    return _given_back(found, docs.columns, lang=F.coalesce(F.col("input")["lang"], "found"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut later copies of line runs; a document goes if no text is left of it."""
-    found = lines.remove_earlier_lines(docs).where("n_removed = 0 or text rlike '\\\\S'")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut later copies of line runs; a document goes if no text is left of it. A null text stays null."""
+    found = lines.remove_earlier_lines(_carried(docs)).where("n_removed = 0 or text rlike '\\\\S'")
+    return _given_back(found, docs.columns, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,19 +44,25 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by a key of their own, as ids can be null or repeated; null counts as the largest id.
     """
-    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    keyed = stored(_carried(docs), "keyed-documents")
     groups = simhash.near_duplicates(keyed, "row", shingle=3, distance=3).select(F.col("id").alias("row"), "component")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = groups.join(keyed.select("row", "doc_id"), "row").groupBy("component").agg(F.min(order)["row"].alias("row"))
     copies = stored(groups.select("row").join(first.select("row"), "row", "left_anti"), "near-copies")  # few, so texts need no shuffle
-    return keyed.join(copies, "row", "left_anti").select(docs.columns)
+    return _given_back(keyed.join(copies, "row", "left_anti"), docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; others of the same id stay."""
-    leaks = contamination.find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    found = stored(leaks.select("id", "content").distinct(), "leaks")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content")), "left_anti")
+    """Drop documents that hold a benchmark item; others of the same id stay.
+
+    Items of fewer words than a shingle are common phrases, whose presence is no leak; they drop nothing.
+    """
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    items = items.where(F.size(contamination.shingles("text")[0]) >= contamination.SHINGLE_WORDS)
+    rows = _carried(docs)
+    found = stored(contamination.find_items(rows, items).select("id", "content").distinct(), "leaks")
+    kept = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("content")), "left_anti")
+    return _given_back(kept, docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
