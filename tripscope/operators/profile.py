@@ -122,7 +122,7 @@ def kernel_density(values: DataFrame, column: str, by: str, points: int = 100) -
     """Gaussian kernel density on a 100-point grid per group, Scott bandwidth.
 
     h = s * n^(-1/5) with s the sample std; the grid spans min - 3h to
-    max + 3h. Each value adds its kernel to every grid point of its group;
+    max + 3h. Each distinct value adds its kernel, times its number of rows, to every grid point of its group;
     the sums are combined map-side, one row per group and point.
     """
     stats = values.where(F.col(column).isNotNull()).groupBy(by).agg(
@@ -133,11 +133,11 @@ def kernel_density(values: DataFrame, column: str, by: str, points: int = 100) -
     stats = stats.withColumn("_a", F.col("_lo") - 3 * F.col("_h")).withColumn(
         "_step", ((F.col("_hi") + 3 * F.col("_h")) - F.col("_a")) / F.lit(float(points - 1))
     )
-    joined = values.where(F.col(column).isNotNull()).select(by, F.col(column).alias("_x")).join(F.broadcast(stats), by)
-    grid = joined.select(by, "_x", "_h", "_n", "_a", "_step", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    distinct = values.where(F.col(column).isNotNull()).groupBy(by, F.col(column).alias("_x")).agg(F.count("*").alias("_w"))
+    grid = distinct.join(F.broadcast(stats), by).select(by, "_x", "_w", "_h", "_n", "_a", "_step", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     gx = F.col("_a") + (F.col("point") - 1) * F.col("_step")
     z = (gx - F.col("_x")) / F.col("_h")
-    contrib = grid.select(by, "point", gx.alias("x"), F.exp(-z * z / 2).alias("_k"), "_n", "_h")
+    contrib = grid.select(by, "point", gx.alias("x"), (F.col("_w") * F.exp(-z * z / 2)).alias("_k"), "_n", "_h")
     dens = contrib.groupBy(by, "point").agg(
         F.first("x").alias("x"), F.sum("_k").alias("_sum"), F.first("_n").alias("_n"), F.first("_h").alias("_h")
     )

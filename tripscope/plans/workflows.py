@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripscope.operators.metrics import trip_auc
 from tripscope.schema import LABELS_SCHEMA, READINGS_SCHEMA
 from tripscope.session import stored
-from tripscope.sources.readers import clean_readings, csv_files, read_csv_folder
+from tripscope.sources.readers import clean_readings, count_deliveries, read_csv_folder
 from tripscope.sources.sinks import read_predictions, write_predictions
 
 
@@ -31,8 +31,8 @@ def load_csv_dataset(spark: SparkSession, folder: str, file_limit: int | None =
 def train_folder(spark: SparkSession, folder: str, kind: str = "cnn-rf-stack", model_path: str | None = None, **options) -> DataFrame:
     """Train, save and validate a model of ``kind`` from a CSV dataset folder.
 
-    ``options`` are those of :func:`tripscope.plans.models.train_on`. One row: the model's kind, the files and
-    rows read, the trips trained on and held out, and the hold-out AUC. A folder without labels is an error.
+    ``options`` are those of :func:`tripscope.plans.models.train_on`. One row: the model's kind, the delivered
+    files and rows read, the trips trained on and held out, and the hold-out AUC. A folder without labels is an error.
     """
     from tripscope.plans.models import train_on
 
@@ -41,7 +41,7 @@ def train_folder(spark: SparkSession, folder: str, kind: str = "cnn-rf-stack", m
         raise FileNotFoundError(f"no labels in {folder}")
     readings, labels = stored(readings, "csv-readings"), stored(labels, "csv-labels")
     fit = train_on(readings, labels, kind, model_path, **options).first()
-    files = len(csv_files(spark, os.path.join(folder, "features", "*.csv")))
+    files = count_deliveries(spark, os.path.join(folder, "features", "*.csv"))
     return spark.createDataFrame(
         [(kind, files, readings.count(), labels.count(), fit.train_trips, fit.holdout_trips, fit.holdout_auc)],
         "model_type string, feature_files bigint, reading_rows bigint, label_rows bigint, train_trips bigint, holdout_trips bigint, holdout_auc double",

@@ -83,6 +83,12 @@ def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("prediction", nan_to_null("prediction"))
 
 
+def count_deliveries(spark: SparkSession, pattern: str) -> int:
+    """How many files or folders of part files match a pattern; each is one delivered file."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return len(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or [])
+
+
 def csv_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files that match a pattern, or lie in folders that do, in path order."""
     jvm = spark.sparkContext._jvm
