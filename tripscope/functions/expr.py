@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripscope.schema import TIEBREAK_COLUMNS
+
 INF = float("inf")
 
 
@@ -62,3 +64,14 @@ def seeded_unit_hash(seed, key) -> Column:
     """
     digest = F.md5(F.concat(F.lit(str(seed)), F.lit(":"), col_(key).cast("string")))
     return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(2 ** 52))
+
+
+def finite(c) -> Column:
+    """Whether a value is neither NULL, NaN nor infinite."""
+    c = col_(c)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(INF))
+
+
+def trip_place(tiebreak=TIEBREAK_COLUMNS) -> Column:
+    """A value that sorts readings of one trip and second in trip order, NULLs last."""
+    return F.struct(*[part for i, c in enumerate(tiebreak) for part in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])

@@ -53,9 +53,9 @@ class ForestModel:
         self.features = list(features)
 
     @classmethod
-    def fit(cls, labelled_features: DataFrame, trees: int = 100, min_leaf: int = 75, seed: int = 0) -> ForestModel:
-        """Fit on one row per trip: the 18 trip features and ``label``."""
-        return cls(fit_forest(labelled_features, TRIP18, trees, min_leaf, seed))
+    def fit(cls, labelled_features: DataFrame, trees: int = 100, min_leaf: int = 75, seed: int = 0, features: Sequence[str] = TRIP18) -> ForestModel:
+        """Fit on one row per trip: its ``features``, by default all 18, and ``label``."""
+        return cls(fit_forest(labelled_features, features, trees, min_leaf, seed), features)
 
     def score_features(self, features: DataFrame) -> DataFrame:
         return forest_scores(self.forest, features, self.features)

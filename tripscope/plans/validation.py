@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripscope.functions.expr import seeded_unit_hash
+from tripscope.functions.expr import finite, seeded_unit_hash
 from tripscope.models.features import enriched_for_models, trip_feature_table
 from tripscope.models.forest import ForestModel, forest_scores
 from tripscope.operators import labels as L
@@ -23,6 +23,12 @@ from tripscope.session import stored
 log = logging.getLogger(__name__)
 
 HORIZONS = (1, 2, 5, 10, 20)
+#: Trip features that a forest may use when it is asked how much it owes to a trip's length.
+FEATURE_SETS = {
+    "all": TRIP18,
+    "without_duration": [c for c in TRIP18 if c not in ("second_max", "sequence_max", "second_sequence_ratio")],
+    "duration_only": ["second_max"],
+}
 
 
 def folds(trips: DataFrame, k: int = 5, seed: int = 0, key: str = KEY) -> DataFrame:
@@ -31,9 +37,9 @@ def folds(trips: DataFrame, k: int = 5, seed: int = 0, key: str = KEY) -> DataFr
     return running_totals(placed, "_h", ["_one"]).select(key, ((F.col("cum__one") - 1) % k + 1).cast("int").alias("fold"))
 
 
-def fold_models(table: DataFrame, k: int, seed: int) -> list[ForestModel]:
+def fold_models(table: DataFrame, k: int, seed: int, features: Sequence[str] = TRIP18) -> list[ForestModel]:
     """One forest per fold, fitted on the trips of all others; ``table`` has trip features, label and fold."""
-    return [ForestModel.fit(table.where(F.col("fold") != i), trees=100, min_leaf=75, seed=seed) for i in range(1, k + 1)]
+    return [ForestModel.fit(table.where(F.col("fold") != i), trees=100, min_leaf=75, seed=seed, features=features) for i in range(1, k + 1)]
 
 
 def score_folds(models: list[ForestModel], features: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -103,6 +109,32 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, repeats: int =
     return feature_importance(fold_models(table, k, seed), table, repeats, seed)
 
 
+def duration_bias(table: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+    """How well forests with and without duration features judge unseen trips, and trips of equal length.
+
+    ``table`` has trip features, label and fold. Trips are of equal length if they end in the same two minutes; a
+    pair is a dangerous and a safe one of them, and ``same_duration_auc`` the share of pairs in the right order.
+    """
+    scored = None
+    for name, features in FEATURE_SETS.items():
+        part = score_folds(fold_models(table, k, seed, features), table.withColumn("set", F.lit(name)), ["set", "label", "second_max"])
+        scored = part if scored is None else scored.unionByName(part)
+    scored = stored(scored, "scores-per-feature-set")
+    equal = scored.where(finite("second_max")).withColumn("length", F.ceil(F.col("second_max") / 120))
+    pairs = equal.groupBy("set", "length").agg((F.count_if("label = 1") * F.count_if("label = 0")).alias("pairs"))
+    within = pairs.join(auc_per(equal, ["set", "length"]), ["set", "length"]).groupBy("set").agg(
+        F.sum("pairs").alias("pairs"), F.try_divide(F.sum(F.col("pairs") * F.col("auc")), F.sum("pairs")).alias("same_duration_auc")
+    )
+    found = scored.groupBy("set").agg(F.count("*").alias("trips")).join(auc_per(scored, ["set"]), "set").join(within, "set", "left")
+    return found.select(F.col("set").alias("features"), "trips", "auc", F.coalesce("pairs", F.lit(0)).alias("pairs"), "same_duration_auc")
+
+
+def duration_bias_check(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Whether the forest recognises dangerous driving or only long trips."""
+    _, _, table = _labelled_trips(spark, data_dir, k, seed)
+    return duration_bias(table, k, seed)
+
+
 def early_warning_auc(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS, k: int = 5, seed: int = 0) -> DataFrame:
     """AUC when only a trip's first minutes are known, per horizon; NULL minutes stand for the whole trip.
 
