@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from html import unescape
 
@@ -75,3 +76,24 @@ def test_articles_of_stored_pages_are_whole(spark, sf001):
         inner = re.search("<article>(.*)</article>", html[r.id], re.DOTALL)[1]
         lines = [" ".join(unescape(re.sub("<[^>]*>", " " if "br" in x else "", x)).split()) for x in re.split("</?(?:p|h1)>", re.sub("</?b>", "", inner.replace("<br>", " ")))]
         assert r.text == "\n".join(x for x in lines if x)
+
+
+def test_main_text_needs_no_article_tag(spark, sf001):
+    frame = spark.read.parquet(os.path.join(sf001, "pages.parquet")).select("page_id", "url", "html")
+    renamed = frame.selectExpr("page_id", "url", "regexp_replace(html, '<(/?)(?:article|main)>', '<$1div>') as html")
+    assert not renamed.where("html like '%<article>%'").count()
+    assert sorted(map(tuple, pages.main_text(renamed).collect())) == sorted(map(tuple, pages.main_text(frame).collect()))
+
+
+def test_template_parts_equal_a_plain_count(spark):
+    draw = random.Random(3)
+    parts = [f"<div>part {i} {'word ' * (i % 7)}</div>" for i in range(60)]
+    rows = [(i, f"http://{'ab'[i % 3 == 0]}.example/{i}", [parts[min(int(draw.expovariate(0.12)), 59)] for _ in range(8)]) for i in range(240)]
+    frame = spark.createDataFrame([(i, url, "".join(held)) for i, url, held in rows], "page_id long, url string, html string")
+    want = {}
+    for i, url, held in rows:
+        site = [set(h) for _, u, h in rows if u[:8] == url[:8]]
+        common = {p for p in held if (n := sum(p in h for h in site)) >= 10 and n >= 0.05 * len(site)}
+        want[i] = "\n".join(" ".join(re.sub("<[^>]*>", "", p).split()) for p in held if p not in common)
+    assert {r.id: r.text for r in pages.main_text(frame).collect()} == want
+    assert any(want.values()) and not all(len(t.split("\n")) == 8 for t in want.values())
