@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tripscope.functions.expr import norm3
 from tripscope.models.boosted import VAL_COLUMNS, ReadingScorer, TopKStack, fit_top_k_logistic
 from tripscope.models.cnn import CnnModel
+from tripscope.models.explain import explain_scores
 from tripscope.models.features import enriched_for_models, sequence_table, trip_feature_table, with_labels
 from tripscope.models.forest import ForestModel
 from tripscope.models.stack import StackModel
@@ -186,6 +187,13 @@ def score_with_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score_enriched(enriched)
 
 
+def explain_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each trip feature raised or lowered a trip's danger score, so that a warning can name its reasons."""
+    table = stored(trip_feature_table(enriched=enriched_for_models(all_readings(spark, data_dir))), "trip-features")
+    known = L.join_one_to_one(table, L.labelled(labels(spark, data_dir)))
+    return explain_scores(ForestModel.fit(known), table)
+
+
 def score_with_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's probability of danger from the network fitted on all labelled trips."""
     enriched, model = _all_labelled_fit(spark, data_dir, "cnn")

@@ -121,7 +121,7 @@ def duration_bias(table: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
         scored = part if scored is None else scored.unionByName(part)
     scored = stored(scored, "scores-per-feature-set")
     equal = scored.where(finite("second_max")).withColumn("length", F.ceil(F.col("second_max") / 120))
-    pairs = equal.groupBy("set", "length").agg((F.count_if("label = 1") * F.count_if("label = 0")).alias("pairs"))
+    pairs = equal.groupBy("set", "length").agg((F.count_if(F.col("label") == 1) * F.count_if(F.col("label") == 0)).alias("pairs"))
     within = pairs.join(auc_per(equal, ["set", "length"]), ["set", "length"]).groupBy("set").agg(
         F.sum("pairs").alias("pairs"), F.try_divide(F.sum(F.col("pairs") * F.col("auc")), F.sum("pairs")).alias("same_duration_auc")
     )
