@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tripscope.models.explain import explain_scores
 from tripscope.models.forest import ForestModel
+from tripscope.models.store import load_trip_model
+from tripscope.operators.metrics import auc_of
 from tripscope.plans import models
-from tripscope.plans.validation import FEATURE_SETS, duration_bias, fold_models, score_folds
+from tripscope.plans.validation import FEATURE_SETS, duration_bias, fold_models, score_folds, tune_forest
 from tripscope.schema import TRIP18
 
 
@@ -56,6 +58,19 @@ def test_trips_of_equal_length_are_compared(table):
     assert [(r.auc, r.pairs, r.same_duration_auc) for r in one] == [(None, 0, None)] * 3
 
 
+def test_best_settings_are_chosen_and_saved(spark, table, tmp_path):
+    model, found = tune_forest(table, [(5, 10), (5, 290), (7, 290)], 3)
+    rows = found.collect()
+    assert rows[0].auc > 0.6 and rows[1].auc == rows[2].auc == 0.5  # leaves of over half the trips can't split
+    assert [r.chosen for r in rows] == [True, False, False]
+    assert [r.chosen for r in tune_forest(table, [(7, 280), (5, 280), (5, 290), (7, 290)], 3)[1].collect()] == [False, False, True, False]
+    assert rows[0].auc == auc_of(score_folds(fold_models(table, 3, 0, trees=5, min_leaf=10), table, ["label"])).first()["auc"]
+    model.save(str(tmp_path / "forest"))
+    assert load_trip_model(spark, str(tmp_path / "forest")).forest.getNumTrees == 5
+    with pytest.raises(ValueError):
+        tune_forest(table.where("label = 1"), [(5, 10)], 3)
+
+
 def test_every_trip_is_explained(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     got = models.explain_trip_scores(spark, folder)

@@ -16,13 +16,15 @@ from tripscope.operators.metrics import EvaluationError, auc_of, auc_per
 from tripscope.operators.ranking import running_totals
 from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
-from tripscope.plans.common import all_readings, labels
+from tripscope.plans.common import all_readings, labels, output_path
 from tripscope.schema import KEY, READING_COLUMNS, TRIP18
 from tripscope.session import stored
 
 log = logging.getLogger(__name__)
 
 HORIZONS = (1, 2, 5, 10, 20)
+#: Numbers of trees and fewest trips per leaf that are tried for the forest.
+SETTINGS = ((100, 10), (100, 25), (100, 75), (100, 150))
 #: Trip features that a forest may use when it is asked how much it owes to a trip's length.
 FEATURE_SETS = {
     "all": TRIP18,
@@ -37,9 +39,9 @@ def folds(trips: DataFrame, k: int = 5, seed: int = 0, key: str = KEY) -> DataFr
     return running_totals(placed, "_h", ["_one"]).select(key, ((F.col("cum__one") - 1) % k + 1).cast("int").alias("fold"))
 
 
-def fold_models(table: DataFrame, k: int, seed: int, features: Sequence[str] = TRIP18) -> list[ForestModel]:
+def fold_models(table: DataFrame, k: int, seed: int, features: Sequence[str] = TRIP18, trees: int = 100, min_leaf: int = 75) -> list[ForestModel]:
     """One forest per fold, fitted on the trips of all others; ``table`` has trip features, label and fold."""
-    return [ForestModel.fit(table.where(F.col("fold") != i), trees=100, min_leaf=75, seed=seed, features=features) for i in range(1, k + 1)]
+    return [ForestModel.fit(table.where(F.col("fold") != i), trees=trees, min_leaf=min_leaf, seed=seed, features=features) for i in range(1, k + 1)]
 
 
 def score_folds(models: list[ForestModel], features: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -135,6 +137,29 @@ def duration_bias_check(spark: SparkSession, data_dir: str, k: int = 5, seed: in
     return duration_bias(table, k, seed)
 
 
+def tune_forest(table: DataFrame, settings: Sequence[tuple[int, int]] = SETTINGS, k: int = 5, seed: int = 0) -> tuple[ForestModel, DataFrame]:
+    """The forest with the settings that judge unseen trips best, fitted on all of ``table``, and each setting's AUC.
+
+    ``table`` has trip features, label and fold. Of equal settings, larger leaves win, then fewer trees. Fails if
+    only one class occurs.
+    """
+    found = []
+    for trees, min_leaf in settings:
+        scores = score_folds(fold_models(table, k, seed, trees=trees, min_leaf=min_leaf), table, ["label"])
+        found.append((trees, min_leaf, auc_of(stored(scores, "tuning-scores")).first()["auc"]))
+    best = max(found, key=lambda r: (r[2], r[1], -r[0]))
+    rows = table.sparkSession.createDataFrame([(*r, r == best) for r in found], "trees int, min_leaf int, auc double, chosen boolean")
+    return ForestModel.fit(table, trees=best[0], min_leaf=best[1], seed=seed), rows
+
+
+def tune_forest_model(spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, int]] = SETTINGS, k: int = 5, seed: int = 0, path: str | None = None) -> DataFrame:
+    """Find the forest settings that judge unseen trips best, and save a forest with them at ``path``."""
+    _, _, table = _labelled_trips(spark, data_dir, k, seed)
+    model, found = tune_forest(table, settings, k, seed)
+    model.save(path or output_path(spark, "tuned-forest"))
+    return found
+
+
 def early_warning_auc(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS, k: int = 5, seed: int = 0) -> DataFrame:
     """AUC when only a trip's first minutes are known, per horizon; NULL minutes stand for the whole trip.
 
