@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripscope.operators.labels import resolve_labels
@@ -8,6 +9,7 @@ from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.sources.readers import load_readings, read_delivery, table_path
 from tripscope.streaming import jobs
+from tripscope.streaming.tables import VersionedTable
 from tripscope.streaming.upserts import TripFeatureTable
 
 
@@ -71,10 +73,6 @@ def test_stream_features_resume_after_restart(spark, sf001):
 
 
 def test_failing_read_is_not_an_empty_table(spark):
-    import pytest
-
-    from tripscope.streaming.tables import VersionedTable
-
     root = tempfile.mkdtemp(prefix="table-")
     assert VersionedTable(spark, os.path.join(root, "new")).versions() is None
     os.makedirs(os.path.join(root, "bad", "version=0"))
@@ -82,3 +80,34 @@ def test_failing_read_is_not_an_empty_table(spark):
         f.write("damaged on purpose for this test")
     with pytest.raises(Exception):
         VersionedTable(spark, os.path.join(root, "bad")).versions()
+
+
+def test_few_keys_read_few_files(spark):
+    table = VersionedTable(spark, os.path.join(tempfile.mkdtemp(prefix="table-"), "t"), bucket_rows=100)
+    for version in (0, 1):
+        table.write_version(spark.range(version, 6400, 1 + 99 * version).withColumnRenamed("id", "bookingID"), version)
+    keys = spark.createDataFrame([(5,), (101,), (9999,)], "bookingID long")
+    files = lambda rows: rows.select(F.input_file_name()).distinct().count()
+    assert files(table.versions()) >= 65 and files(table.candidates(keys, 1)) <= 4
+    assert sorted(r[0] for r in table.rows_of(keys, 1).collect()) == [5, 101, 101]
+    assert sorted(r[0] for r in table.rows_of(keys, 0).collect()) == [5, 101]
+
+
+@pytest.mark.parametrize("bucket_rows", [0, 2])
+def test_merged_versions_leave_results_unchanged(spark, bucket_rows):
+    root = tempfile.mkdtemp(prefix="table-")
+    plain, merged = (VersionedTable(spark, os.path.join(root, name), bucket_rows=bucket_rows, merged_at_once=2) for name in ("plain", "merged"))
+    newest = VersionedTable(spark, os.path.join(root, "newest"), merged_at_once=2)
+    found = lambda rows: sorted(tuple(r[c] for c in ("bookingID", "v")) for r in rows.collect())
+    for version in range(7):
+        rows = spark.createDataFrame([(k, version) for k in range(7) if version != 2 and (k + version) % 3 == 0], "bookingID long, v int")
+        merged.merge_versions(version)
+        newest.merge_versions(version, newest=True)
+        for table in (plain, merged, newest):
+            table.write_version(rows, version)
+        keys = rows.select("bookingID")
+        assert found(merged.rows_of(keys, version)) == found(plain.rows_of(keys, version))
+        assert found(merged.versions()) == found(plain.versions())
+        assert found(newest.latest()) == found(merged.latest()) == found(plain.latest())
+    assert [p.split("merged-merged/")[1] for p in merged._merged()[0]] == ["level=2/run=0", "level=1/run=2"]
+    assert newest.versions().count() < plain.versions().count()

@@ -32,8 +32,8 @@ from tripscope.schema import KEY, LABELS_SCHEMA, READINGS_WITH_SOURCE_SCHEMA
 from tripscope.sources.readers import clean_readings
 from tripscope.streaming.tables import VersionedTable
 
-# Hash buckets of the reading store: a batch reads only the buckets of trips it touches.
-STORE_BUCKETS = 16
+# Rows in a bucket of the reading store: a batch reads only the buckets of trips it touches.
+STORE_BUCKET_ROWS = 1_000_000
 
 
 def _file_stream(spark: SparkSession, folder: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -74,12 +74,14 @@ class TripRecompute:
     """Per batch: store readings, recompute touched trips, write them as a version."""
 
     def __init__(self, spark: SparkSession, root: str, compute: Callable[[DataFrame], DataFrame]):
-        self.store = VersionedTable(spark, os.path.join(root, "readings"), buckets=STORE_BUCKETS)
+        self.store = VersionedTable(spark, os.path.join(root, "readings"), bucket_rows=STORE_BUCKET_ROWS)
         self.output = VersionedTable(spark, os.path.join(root, "output"))
         self.compute = compute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         mark = len(ordering.STORED)
+        self.store.merge_versions(batch_id)
+        self.output.merge_versions(batch_id, newest=True)
         self.store.write_version(batch, batch_id)
         touched = batch.select(KEY).distinct()
         self.output.write_version(self.compute(self.store.rows_of(touched, batch_id)), batch_id)

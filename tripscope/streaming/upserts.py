@@ -21,14 +21,14 @@ from tripscope.operators.sensors import enrich
 from tripscope.operators.summary import trip_features
 from tripscope.schema import KEY
 from tripscope.sources.readers import clean_readings
-from tripscope.streaming.jobs import STORE_BUCKETS
+from tripscope.streaming.jobs import STORE_BUCKET_ROWS
 from tripscope.streaming.tables import VERSION, VersionedTable
 
 
 class TripFeatureTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.readings = VersionedTable(spark, os.path.join(root, "readings"), buckets=STORE_BUCKETS)
+        self.readings = VersionedTable(spark, os.path.join(root, "readings"), bucket_rows=STORE_BUCKET_ROWS)
         self.features = VersionedTable(spark, os.path.join(root, "features"))
         self.ledger = VersionedTable(spark, os.path.join(root, "ledger"), key="source_file")
 
@@ -50,6 +50,8 @@ class TripFeatureTable:
         if new.limit(1).count() == 0:
             return False
         version = self._next_version()
+        self.readings.merge_versions(version)
+        self.features.merge_versions(version, newest=True)
         self.readings.write_version(new, version)
         touched = new.select(KEY).distinct()
         mark = len(ordering.STORED)
