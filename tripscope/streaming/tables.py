@@ -53,7 +53,9 @@ class VersionedTable:
     def _write(self, rows: DataFrame, path: str) -> None:
         if self.bucket_rows:
             bits = min(MOST_BITS, max(0, -(-rows.count() // self.bucket_rows) - 1).bit_length())
-            rows = rows.withColumn(BUCKET, self._bucket(bits)).hint("rebalance", BUCKET)  # splits the bucket of a long trip
+            rows = rows.withColumn(BUCKET, self._bucket(bits))
+            if bits:
+                rows = rows.hint("rebalance", BUCKET)  # also splits the bucket of a long trip
             rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
         else:
             rows.write.mode("overwrite").parquet(path)
