@@ -1,7 +1,10 @@
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tripscope.models.forest import ForestModel
 from tripscope.operators.metrics import auc_of, auc_per
 from tripscope.plans.validation import feature_importance, fold_models, shuffled_partners
 from tripscope.schema import TRIP18
@@ -47,3 +50,14 @@ def test_grouped_auc_equals_single_ones(table):
     got = {r.fold: r.auc for r in auc_per(scored.unionByName(scored.where("label = 1").withColumn("fold", F.lit(9))), ["fold"]).collect()}
     assert got.pop(9) is None
     assert got == {i: auc_of(scored.where(F.col("fold") == i)).first()["auc"] for i in (1, 2, 3)}
+
+
+def test_folds_are_fitted_at_the_same_time(table, monkeypatch):
+    together = Barrier(3, timeout=20)
+    monkeypatch.setattr(ForestModel, "fit", lambda rows, **options: together.wait())
+    assert sorted(fold_models(table, 3, 0)) == [0, 1, 2]
+
+
+def test_forest_keeps_the_node_of_each_row(table):
+    model = ForestModel.fit(table.limit(50), trees=2, min_leaf=5)
+    assert model.forest.getOrDefault("cacheNodeIds")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from tripscope.session import stored
 log = logging.getLogger(__name__)
 
 HORIZONS = (1, 2, 5, 10, 20)
+FOLDS_AT_ONCE = 5
 #: Numbers of trees and fewest trips per leaf that are tried for the forest.
 SETTINGS = ((100, 10), (100, 25), (100, 75), (100, 150))
 #: Trip features that a forest may use when it is asked how much it owes to a trip's length.
@@ -40,8 +42,16 @@ def folds(trips: DataFrame, k: int = 5, seed: int = 0, key: str = KEY) -> DataFr
 
 
 def fold_models(table: DataFrame, k: int, seed: int, features: Sequence[str] = TRIP18, trees: int = 100, min_leaf: int = 75) -> list[ForestModel]:
-    """One forest per fold, fitted on the trips of all others; ``table`` has trip features, label and fold."""
-    return [ForestModel.fit(table.where(F.col("fold") != i), trees=trees, min_leaf=min_leaf, seed=seed, features=features) for i in range(1, k + 1)]
+    """One forest per fold, fitted on the trips of all others; ``table`` has trip features, label and fold.
+
+    The folds are fitted at the same time, as the trips of one keep only a few tasks busy.
+    """
+
+    def fit(i: int) -> ForestModel:
+        return ForestModel.fit(table.where(F.col("fold") != i), trees=trees, min_leaf=min_leaf, seed=seed, features=features)
+
+    with ThreadPoolExecutor(min(k, FOLDS_AT_ONCE)) as pool:
+        return list(pool.map(fit, range(1, k + 1)))
 
 
 def score_folds(models: list[ForestModel], features: DataFrame, keep: Sequence[str]) -> DataFrame:
