@@ -111,3 +111,12 @@ def test_merged_versions_leave_results_unchanged(spark, bucket_rows):
         assert found(newest.latest()) == found(merged.latest()) == found(plain.latest())
     assert [p.split("merged-merged/")[1] for p in merged._merged()[0]] == ["level=2/run=0", "level=1/run=2"]
     assert newest.versions().count() < plain.versions().count()
+
+
+def test_few_keys_go_to_the_rows(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="table-"), bucket_rows=1000)
+    for version in range(2):
+        table.write_version(spark.range(5000).selectExpr("id as bookingID", "rand() as x"), version)
+    for rows in (table.latest(), table.rows_of(spark.range(3000).selectExpr("id as bookingID"), 1)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

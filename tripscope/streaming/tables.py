@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripscope.schema import KEY
+from tripscope.session import stored
 
 VERSION = "version"
 BUCKET = "bucket"
@@ -101,8 +102,12 @@ class VersionedTable:
         return rows.drop(VERSION)
 
     def rows_of(self, keys: DataFrame, up_to: int) -> DataFrame:
-        """Stored rows (versions up to ``up_to``) of the trips in ``keys``."""
-        return self.candidates(keys, up_to).join(keys.select(self.key), self.key, "left_semi")
+        """Stored rows (versions up to ``up_to``) of the trips in ``keys``.
+
+        The keys are stored first: while they are few, they go to the rows, which need no shuffle then.
+        """
+        keys = stored(keys.select(self.key).distinct(), "touched-keys")
+        return self.candidates(keys, up_to).join(keys, self.key, "left_semi")
 
     def versions(self) -> DataFrame | None:
         """All stored rows with their ``version`` column, or None before the first write."""
@@ -116,7 +121,7 @@ class VersionedTable:
         return rows.where(F.col(VERSION) >= start).unionByName(old.select(rows.columns))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy(self.key).agg(F.max(VERSION).alias(VERSION))
+        newest = stored(rows.groupBy(self.key).agg(F.max(VERSION).alias(VERSION)), "newest-versions")  # as in rows_of
         return rows.join(newest, [self.key, VERSION])
 
     def latest(self) -> DataFrame | None:
