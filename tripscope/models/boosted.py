@@ -3,68 +3,81 @@
 The reading scorer gives every reading a danger probability from 21
 calibrated signals, each reading carrying its trip's label. The top-k stack
 takes each trip's five highest reading scores and fits an L2 logistic
-regression on them. MLlib has no DART booster, leaf cap or L1 leaf penalty,
-so the scorer is plain gradient boosting with the same depth, rate, bins and
-leaf size.
+regression on them. The scorer is plain gradient boosting of fixed depth,
+rate, bins and leaf size, without DART, leaf cap or L1 leaf penalty.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from dataclasses import asdict
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripscope.models.features import assemble, class1_probability, training_frame
-from tripscope.models.store import write_meta
+from tripscope.models.boosting import Trees, fit_boosted
+from tripscope.models.features import assemble, class1_probability, model_value, training_frame
+from tripscope.models.store import ModelKindError, write_meta
 from tripscope.operators.sensors import enrich
 from tripscope.operators.sequences import top_scores
 from tripscope.schema import KEY, READING21
-from tripscope.session import ensure_checkpoint_dir, stored
+from tripscope.session import ship_package, stored
 
 TOP_K = 5
 VAL_COLUMNS = [f"val_{i}" for i in range(1, TOP_K + 1)]
 
 
+def _probability_udf(trees_bc):
+    @F.pandas_udf("double")
+    def probability(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for values in columns:
+            yield pd.Series(trees_bc.value.probability([c.to_numpy() for c in values]))
+
+    return probability
+
+
 class ReadingScorer:
     """Gradient-boosted trees over the 21 per-reading signals."""
 
     kind = "reading_gbt"
 
-    def __init__(self, gbt: GBTClassificationModel, features=READING21):
-        if gbt is None:
+    def __init__(self, trees: Trees, features=READING21):
+        if trees is None:
             raise ValueError("the reading scorer is not fitted")
-        self.gbt = gbt
+        self.trees = trees
         self.features = list(features)
 
     @classmethod
     def fit(cls, labelled_enriched: DataFrame, rounds: int = 100, depth: int = 6, rate: float = 0.1,
-            bins: int = 100, min_leaf: int = 150, seed: int = 0) -> ReadingScorer:
+            bins: int = 100, min_leaf: int = 150) -> ReadingScorer:
         """Fit on enriched readings that carry ``label``; the input is stored first."""
-        spark = labelled_enriched.sparkSession
-        ensure_checkpoint_dir(spark)
-        data = assemble(labelled_enriched, READING21).withColumn("label", F.col("label").cast("double"))
-        data = training_frame(data, [KEY, "sequence"])
-        gbt = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=rate, maxBins=bins,
-                            minInstancesPerNode=min_leaf, seed=seed, checkpointInterval=10)
-        return cls(gbt.fit(data))
+        data = labelled_enriched.select(KEY, "sequence", *[model_value(c).alias(c) for c in READING21], "label")
+        return cls(fit_boosted(data, READING21, [KEY, "sequence"], rounds, depth, rate, bins, min_leaf))
 
     def score_enriched(self, enriched: DataFrame, keep=(KEY, "sequence")) -> DataFrame:
-        scored = self.gbt.transform(assemble(enriched, self.features))
-        return scored.select(*keep, class1_probability(scored).alias("prediction"))
+        spark = enriched.sparkSession
+        ship_package(spark)
+        probability = _probability_udf(spark.sparkContext.broadcast(self.trees))
+        return enriched.select(*keep, probability(*[model_value(c) for c in self.features]).alias("prediction"))
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """One row per reading: ``bookingID, sequence, prediction``."""
         return self.score_enriched(enrich(readings))
 
     def save(self, path: str) -> None:
-        self.gbt.write().overwrite().save(os.path.join(path, "gbt"))
-        write_meta(SparkSession.getActiveSession(), path, {"kind": self.kind, "features": self.features})
+        write_meta(SparkSession.getActiveSession(), path, {"kind": self.kind, **self.meta()})
+
+    def meta(self) -> dict:
+        return {"features": self.features, "trees": asdict(self.trees)}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, meta: dict) -> ReadingScorer:
-        return cls(GBTClassificationModel.load(os.path.join(path, "gbt")), meta["features"])
+        if "trees" not in meta:
+            raise ModelKindError(f"the reading scorer under {path} has another format; fit it again")
+        return cls(Trees(**meta["trees"]), meta["features"])
 
 
 def fit_top_k_logistic(top: DataFrame, c: float = 0.1, features=VAL_COLUMNS) -> LogisticRegressionModel:
@@ -112,12 +125,10 @@ class TopKStack:
         return self.score_enriched(enrich(readings))
 
     def save(self, path: str) -> None:
-        self.scorer.gbt.write().overwrite().save(os.path.join(path, "gbt"))
         self.lr.write().overwrite().save(os.path.join(path, "logistic"))
         write_meta(SparkSession.getActiveSession(), path,
-                   {"kind": self.kind, "features": self.scorer.features, "top_features": VAL_COLUMNS})
+                   {"kind": self.kind, **self.scorer.meta(), "top_features": VAL_COLUMNS})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, meta: dict) -> TopKStack:
-        scorer = ReadingScorer(GBTClassificationModel.load(os.path.join(path, "gbt")), meta["features"])
-        return cls(scorer, LogisticRegressionModel.load(os.path.join(path, "logistic")))
+        return cls(ReadingScorer.load(spark, path, meta), LogisticRegressionModel.load(os.path.join(path, "logistic")))
