@@ -11,6 +11,8 @@ from tripscope.schema import KEY, READING_COLUMNS
 SIGNALS = [c for c in READING_COLUMNS if c not in (KEY, "second")]
 #: Length of the stretches that trips are cut into, in multiples of the longest gap that is bridged.
 _STRETCH = 20
+#: Readings that one task brings to even spacing, about; with all their neighbouring values they take 1 to 2 KB each.
+ROWS_PER_TASK = 250_000
 
 
 def _turn(start: Column, end: Column) -> Column:
@@ -25,12 +27,14 @@ def resample(repaired: DataFrame, step: float = 1.0, max_gap: float = 30.0, key:
     A signal is NULL where its neighbouring values are over ``max_gap`` seconds apart; times without any signal give
     no row. Headings turn by the shorter arc. Trips are cut into stretches of time that also hold the values up to
     ``max_gap`` before and after, so one shuffle suffices and no task needs a whole trip.
+    There are more tasks the more readings there are, which bounds the memory of each.
     """
     if step <= 0 or max_gap <= 0:
         raise ValueError("step and max_gap must be above 0")
     width = _STRETCH * max_gap
     stretches = F.sequence(F.floor((F.col("second") - max_gap) / width), F.floor((F.col("second") + max_gap) / width))
-    cut = repaired.where(finite("second")).withColumn("_stretch", F.explode(stretches)).repartition(key, "_stretch")
+    tasks = max(int(repaired.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-repaired.count() // ROWS_PER_TASK))
+    cut = repaired.where(finite("second")).withColumn("_stretch", F.explode(stretches)).repartition(tasks, key, "_stretch")
     place = trip_place()
     one = cut.groupBy(key, "_stretch", "second").agg(*[F.min_by(c, F.when(finite(c), place)).alias(c) for c in SIGNALS])
 
