@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripscope.models import network as N
 from tripscope.models.cnn import CnnModel, training_shards
-from tripscope.models.features import enriched_for_models, training_partitions
+from tripscope.models.features import enriched_for_models, sequence_table, training_partitions
 from tripscope.models.forest import ForestModel
 from tripscope.models.store import ModelKindError, load_model, write_meta
 from tripscope.schema import TRIP18
@@ -75,6 +75,22 @@ def test_tasks_follow_the_number_of_rows():
         assert 9 <= tasks(10 * rows) / tasks(rows) <= 11
 
 
+def test_network_training_uses_many_tasks_for_many_trips():
+    assert training_shards(50_000) >= 24
+
+
+def test_stack_computes_sequences_once(spark, sf001, monkeypatch):
+    from tripscope.models import stack
+    from tripscope.operators.labels import resolve_labels
+    from tripscope.sources.readers import load_labels, load_readings
+
+    made = []
+    monkeypatch.setattr(stack, "sequence_table", lambda **kw: made.append(1) or sequence_table(**kw))
+    enriched = enriched_for_models(load_readings(spark, sf001))
+    stack.StackModel.fit(enriched, resolve_labels(load_labels(spark, sf001)), trees=2, min_leaf=2, epochs=2)
+    assert len(made) == 1
+
+
 def test_a_repeated_trip_fails_every_fit(spark, sf001):
     from tripscope.plans.models import _fit
     from tripscope.sources.readers import load_readings
