@@ -64,6 +64,17 @@ def test_reading_scorer_scores_every_reading(inputs):
     assert 0 <= low < high <= 1 and n == readings.count()
 
 
+def test_top_k_stack_scores_each_reading_once(inputs, monkeypatch):
+    readings, labels = inputs
+    enriched, made, score = stored(enrich(readings), "test-enriched"), [], ReadingScorer.score_enriched
+    monkeypatch.setattr(ReadingScorer, "score_enriched", lambda self, df: made.append(1) or score(self, df))
+    some = labels.where(F.col("bookingID") % 5 != 0)
+    model, scores = TopKStack.fit_and_score(enriched, some, rounds=2)
+    got = by_trip(scores)
+    assert len(made) == 1 and len(got) == readings.select("bookingID").distinct().count()
+    assert got == pytest.approx(by_trip(model.score_enriched(enriched)), abs=1e-12)
+
+
 def test_sampled_views(spark, sf001):
     rows = sampling.sample_projected_trips(spark, sf001, n=7).collect()
     assert len({r.bookingID for r in rows}) == len(rows) == 7

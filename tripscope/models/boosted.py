@@ -109,15 +109,28 @@ class TopKStack:
     @classmethod
     def fit(cls, enriched: DataFrame, resolved_labels: DataFrame, key: str = KEY, **kw) -> TopKStack:
         """Fit both stages on enriched readings of labelled trips (second stage in-sample)."""
+        return cls.fit_and_score(enriched, resolved_labels, key, **kw)[0]
+
+    @classmethod
+    def fit_and_score(cls, enriched: DataFrame, resolved_labels: DataFrame, key: str = KEY, **kw) -> tuple[TopKStack, DataFrame]:
+        """:meth:`fit`, and the scores of all trips of ``enriched``.
+
+        The second stage and the scores need the same reading scores, so every reading is scored only once.
+        """
         labels = stored(resolved_labels.where(F.col("label").isNotNull()).select(key, "label"), "labels")
-        labelled = enriched.join(labels, key)
-        scorer = ReadingScorer.fit(labelled, **kw)
-        top = top_scores(scorer.score_enriched(labelled), "prediction", TOP_K).join(labels, key)
-        return cls(scorer, fit_top_k_logistic(top))
+        scorer = ReadingScorer.fit(enriched.join(labels, key), **kw)
+        top = stored(cls._top(scorer, enriched, key), "top-scores")
+        model = cls(scorer, fit_top_k_logistic(top.join(labels, key)))
+        return model, model._score_top(top, key)
+
+    @staticmethod
+    def _top(scorer: ReadingScorer, enriched: DataFrame, key: str) -> DataFrame:
+        return top_scores(scorer.score_enriched(enriched), "prediction", TOP_K, trips=enriched.select(key))
 
     def score_enriched(self, enriched: DataFrame, key: str = KEY) -> DataFrame:
-        top = top_scores(self.scorer.score_enriched(enriched), "prediction", TOP_K,
-                         trips=enriched.select(key))
+        return self._score_top(self._top(self.scorer, enriched, key), key)
+
+    def _score_top(self, top: DataFrame, key: str) -> DataFrame:
         scored = self.lr.transform(assemble(top, VAL_COLUMNS))
         return scored.select(key, class1_probability(scored).alias("prediction"))
 
